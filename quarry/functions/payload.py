@@ -99,14 +99,15 @@ def string_value(v: Column) -> Column:
 
 
 class Field:
-    """One payload field: its VARIANT value and its kind column.
+    """One payload value: its VARIANT, its kind column and the field name it came from.
 
-    Kinds are computed once per field in a projection of their own, so the
-    fallback chains below reuse them instead of re-inspecting the VARIANT.
+    The name may be a column (the winner of a fallback chain); it is only
+    needed to read the raw text of non-integral numbers.
     """
 
-    def __init__(self, name: str, value: Column, kind_col: Column):
-        self.name, self.v, self.k = name, value, kind_col
+    def __init__(self, name, value: Column, kind_col: Column):
+        self.name = name if isinstance(name, Column) else F.lit(name)
+        self.v, self.k = value, kind_col
 
     def present(self) -> Column:
         return ~self.k.isin("missing", "null") & ~((self.k == "string") & (string_value(self.v) == ""))
@@ -132,7 +133,7 @@ class Field:
         '7.0'), read from the raw payload text.
         """
         k, v = self.k, self.v
-        raw = F.coalesce(F.get_json_object(payload, f"$.{self.name}"), F.to_json(v))
+        raw = F.coalesce(F.call_function("get_json_object", payload, F.concat(F.lit("$."), self.name)), F.to_json(v))
         return (
             F.when(k.isin("missing", "null"), F.lit(None).cast("string"))
             .when(k == "string", string_value(v))
@@ -179,17 +180,8 @@ class Field:
         return value, overflow
 
 
-def first_of(fields: list[Field], rule: str, convert) -> Column:
-    """convert(field) of the first field satisfying `rule` ('present' or 'truthy'), else null."""
-    out = None
-    for f in fields:
-        cond, val = getattr(f, rule)(), convert(f)
-        out = F.when(cond, val) if out is None else out.when(cond, val)
-    return out
-
-
-def any_of(fields: list[Field], rule: str) -> Column:
-    cond = F.lit(False)
-    for f in fields:
-        cond = cond | getattr(f, rule)()
-    return cond
+def winner(fields: list[Field], rule: str) -> tuple[Column, Column]:
+    """(VARIANT, field name) of the first field satisfying `rule` ('present' or 'truthy')."""
+    value = F.coalesce(*[F.when(getattr(f, rule)(), f.v) for f in fields])
+    name = F.coalesce(*[F.when(getattr(f, rule)(), f.name) for f in fields])
+    return value, name

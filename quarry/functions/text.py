@@ -39,13 +39,25 @@ def _plain_decimal(c: Column, scale: int) -> Column:
     return F.regexp_replace(text, r"\.$", ".0")
 
 
+def _scientific(c: Column) -> Column:
+    """'1e+300', '1.5e-05': shortest digits in exponent form, exponent of at least two digits."""
+    java = c.cast("string")  # shortest digits, e.g. '1.0E300', '-1.5E-5'
+    pattern = r"^(-?[0-9.]+)E(-?)([0-9]+)$"
+    mantissa = F.regexp_replace(F.regexp_extract(java, pattern, 1), r"\.0$", "")
+    sign = F.when(F.regexp_extract(java, pattern, 2) == "-", "-").otherwise("+")
+    digits = F.regexp_extract(java, pattern, 3)
+    exponent = F.when(F.length(digits) < 2, F.lpad(digits, 2, "0")).otherwise(digits)
+    return F.concat(mantissa, F.lit("e"), sign, exponent)
+
+
 def float_text(c: Column | str) -> Column:
-    """Shortest round-trip decimal text of a double, with at least one decimal.
+    """Shortest round-trip text of a double, as keys have always been written.
 
-    Examples: 14.5 -> '14.5', 70 -> '70.0', 12500000 -> '12500000.0',
-    NaN -> 'nan', +inf -> 'inf', -inf -> '-inf'. A double is converted to a
-    decimal through its shortest digit string, so widening it to a fixed
-    scale and trimming the zeros gives the shortest plain form.
+    Plain decimal with at least one fractional digit for 1e-4 <= |x| < 1e16
+    (14.5 -> '14.5', 70 -> '70.0', 12500000 -> '12500000.0'), exponent form
+    outside it ('1e+16', '1.5e-05'), and 'nan', 'inf', '-inf'. A double
+    widened to a decimal keeps its shortest digit string, so a fixed scale
+    with the zeros trimmed gives the shortest plain form.
     """
     c = col_of(c)
     a = F.abs(c)
@@ -55,9 +67,8 @@ def float_text(c: Column | str) -> Column:
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
         .when(c == 0, F.when(c.cast("string").startswith("-"), "-0.0").otherwise("0.0"))
-        .when(a >= 1e17, F.coalesce(_plain_decimal(c, 0), c.cast("string")))
-        .when(a >= 1e-4, _plain_decimal(c, 20))
-        .otherwise(F.coalesce(_plain_decimal(c, 37), c.cast("string")))
+        .when((a >= 1e16) | (a < 1e-4), _scientific(c))
+        .otherwise(_plain_decimal(c, 20))
     )
 
 

@@ -39,11 +39,10 @@ from quarry.functions.payload import (
     PRICE_FIELDS,
     TIME_FIELDS,
     Field,
-    any_of,
-    first_of,
     is_json_object_text,
     kind,
     parse_payload,
+    winner,
 )
 from quarry.functions.text import float_text, parse_time_text, utc_date_text, utc_hour_text
 from quarry.sources.lake import materialize
@@ -95,54 +94,69 @@ def with_event_fields(landed: DataFrame) -> DataFrame:
 
     Expects `payload` (text), `received_at` (instant) and `received_text`
     (the arrival time text used when the payload has no event time).
+
+    Three small projections: the JSON kind of every known field; the
+    winning field of each fallback chain; then the conversions, applied
+    once to each winner. Keeping the steps apart keeps every generated
+    method small.
     """
     parsed = landed.withColumn(_P, parse_payload("payload")).withColumn(
         "_is_object", is_json_object_text("payload")
     )
-    kinds = parsed.select(
-        "*", *[kind(F.col(_P)[n]).alias(f"_k_{n}") for n in PAYLOAD_FIELDS]
-    )
+    kinds = parsed.select("*", *[kind(F.col(_P)[n]).alias(f"_k_{n}") for n in PAYLOAD_FIELDS])
     fields = {n: Field(n, F.col(_P)[n], F.col(f"_k_{n}")) for n in PAYLOAD_FIELDS}
-    payload = F.col("payload")
 
     def pick(names):
         return [fields[n] for n in names]
 
-    component_id = first_of(pick(ID_FIELDS), "present", lambda f: f.text(payload))
-    has_price = any_of(pick(PRICE_FIELDS), "present")
-    price = first_of(pick(PRICE_FIELDS), "present", lambda f: f.number())
-    time_text = F.coalesce(
-        first_of(pick(TIME_FIELDS), "truthy", lambda f: f.text(payload)), F.col("received_text")
-    )
-    name = F.coalesce(first_of(pick(NAME_FIELDS), "truthy", lambda f: f.text(payload)), component_id)
+    id_v, id_n = winner(pick(ID_FIELDS), "present")
+    price_v, price_n = winner(pick(PRICE_FIELDS), "present")
+    time_v, time_n = winner(pick(TIME_FIELDS), "truthy")
+    name_v, name_n = winner(pick(NAME_FIELDS), "truthy")
     cur, mon = fields[CURRENCY_FIELDS[0]], fields[CURRENCY_FIELDS[1]]
-    currency = (
-        F.when(cur.exists(), cur.text(payload))
-        .when(mon.exists(), mon.text(payload))
-        .otherwise(F.lit(DEFAULT_CURRENCY))
-    )
-    qty, qty_overflow = fields["cantidad"].integer()
-    amount = fields["monto"].number()
     pay_a, pay_b = (fields[n] for n in PAYMENT_FIELDS)
     cust_a, cust_b = (fields[n] for n in CUSTOMER_FIELDS)
-    payment_method = F.when(pay_a.truthy(), pay_a.text(payload)).otherwise(pay_b.text(payload))
-    customer = F.when(cust_a.truthy(), cust_a.text(payload)).otherwise(cust_b.text(payload))
+    chosen = kinds.select(
+        *landed.columns,
+        "_is_object",
+        id_v.alias("_id_v"), id_n.alias("_id_n"),
+        price_v.alias("_price_v"), price_n.alias("_price_n"),
+        time_v.alias("_time_v"), time_n.alias("_time_n"),
+        name_v.alias("_name_v"), name_n.alias("_name_n"),
+        F.when(cur.exists(), cur.v).when(mon.exists(), mon.v).alias("_cur_v"),
+        F.when(cur.exists(), F.lit(cur.name)).when(mon.exists(), F.lit(mon.name)).alias("_cur_n"),
+        (cur.exists() | mon.exists()).alias("_cur_given"),
+        F.when(pay_a.truthy(), pay_a.v).otherwise(pay_b.v).alias("_pay_v"),
+        F.when(pay_a.truthy(), F.lit(PAYMENT_FIELDS[0])).otherwise(F.lit(PAYMENT_FIELDS[1])).alias("_pay_n"),
+        F.when(cust_a.truthy(), cust_a.v).otherwise(cust_b.v).alias("_cust_v"),
+        F.when(cust_a.truthy(), F.lit(CUSTOMER_FIELDS[0])).otherwise(F.lit(CUSTOMER_FIELDS[1])).alias("_cust_n"),
+        F.col(_P)["cantidad"].alias("_qty_v"),
+        F.col(_P)["monto"].alias("_amount_v"),
+    )
+    slots = ["_id", "_price", "_time", "_name", "_cur", "_pay", "_cust", "_qty", "_amount"]
+    typed = chosen.select("*", *[kind(F.col(f"{s}_v")).alias(f"{s}_k") for s in slots])
+
+    def slot(s, name=None):
+        return Field(F.col(f"{s}_n") if name is None else name, F.col(f"{s}_v"), F.col(f"{s}_k"))
 
-    resolved = kinds.select(
+    payload = F.col("payload")
+    component_id = slot("_id").text(payload)
+    qty, qty_overflow = slot("_qty", "cantidad").integer()
+    resolved = typed.select(
         *landed.columns,
         "_is_object",
         component_id.alias("component_id"),
-        has_price.alias("_has_price"),
-        price.alias("_price_raw"),
-        time_text.alias("time_text"),
-        name.alias("component_name"),
-        currency.alias("currency"),
+        (F.col("_price_k") != "missing").alias("_has_price"),
+        slot("_price").number().alias("_price_raw"),
+        F.coalesce(slot("_time").text(payload), F.col("received_text")).alias("time_text"),
+        slot("_name").text(payload).alias("_name_text"),
+        F.when(F.col("_cur_given"), slot("_cur").text(payload)).otherwise(F.lit(DEFAULT_CURRENCY)).alias("currency"),
         qty.alias("_qty"),
         qty_overflow.alias("_qty_overflow"),
-        amount.alias("_amount_raw"),
-        payment_method.alias("payment_method"),
-        customer.alias("customer"),
-    )
+        slot("_amount", "monto").number().alias("_amount_raw"),
+        slot("_pay").text(payload).alias("payment_method"),
+        slot("_cust").text(payload).alias("customer"),
+    ).withColumn("component_name", F.coalesce(F.col("_name_text"), F.col("component_id")))
     return _with_reason(resolved)
 
 
