@@ -90,13 +90,14 @@ def trip_key(vendor: Column, pickup: Column, pu: Column, do: Column, fare: Colum
     )
 
 
-def with_trip_checks(raw: DataFrame) -> DataFrame:
+def with_trip_checks(raw: DataFrame, period: str | None = None) -> DataFrame:
     """Adds `period`, `reason` (first failing rule, null if valid) and `trip_key`.
 
-    `period` comes from the row's `src_file`; rows of a file whose name does
-    not name a month get period null and reason 'period'.
+    `period` is the given month, else the month named by the row's
+    `src_file`; rows of a file whose name names no month get period null
+    and reason 'period'.
     """
-    period = period_of_file("src_file")
+    period = F.lit(normalize_period(period)) if period else period_of_file("src_file")
     month_start = F.to_timestamp_ntz(F.concat(period, F.lit("-01 00:00:00")))
     next_month = month_start + F.expr("INTERVAL 1 MONTH")
     pickup = F.col("tpep_pickup_datetime")
@@ -144,7 +145,7 @@ def conform_trips(valid: DataFrame) -> DataFrame:
     )
 
 
-def trip_outcomes(raw: DataFrame) -> DataFrame:
+def trip_outcomes(raw: DataFrame, period: str | None = None) -> DataFrame:
     """Every raw row with `period`, `outcome` and `trip_key` added.
 
     outcome is the first failing rule, else 'duplicate' when a valid row of
@@ -153,7 +154,7 @@ def trip_outcomes(raw: DataFrame) -> DataFrame:
     joined back on the key, so a key holding many rows never lands in one
     window partition; AQE splits a skewed join partition.
     """
-    checked = with_trip_checks(raw)
+    checked = with_trip_checks(raw, period)
     valid = checked.filter(F.col("reason").isNull())
     first = valid.groupBy("src_file", "trip_key").agg(F.min("src_row").alias("_first_row"))
     judged_valid = (

@@ -37,3 +37,66 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+class Lake:
+    """Folder layout of one lake: raw (Bronze), quarantine, Silver, Gold and the ledger."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    # trips
+    def bronze_trip_file(self, file_name: str) -> str:
+        return self.path("bronze", "trips", file_name)
+
+    @property
+    def trip_quarantine(self) -> str:
+        return self.path("quarantine", "trips")
+
+    @property
+    def silver_trips(self) -> str:
+        return self.path("silver", "trips")
+
+    @property
+    def gold_trips(self) -> str:
+        return self.path("gold", "taxi_trips")
+
+    # events
+    @property
+    def bronze_events(self) -> str:
+        return self.path("bronze", "events")
+
+    @property
+    def request_quarantine(self) -> str:
+        return self.path("quarantine", "requests")
+
+    @property
+    def event_quarantine(self) -> str:
+        return self.path("quarantine", "events")
+
+    @property
+    def silver_prices(self) -> str:
+        return self.path("silver", "prices")
+
+    @property
+    def gold_prices(self) -> str:
+        return self.path("gold", "component_prices")
+
+    # runs
+    @property
+    def ledger(self) -> str:
+        return self.path("ledger", "runs")
+
+    def checkpoint(self, name: str) -> str:
+        return self.path("_checkpoints", name)
