@@ -34,9 +34,8 @@ def strip_ws(c: Column | str) -> Column:
 
 def _plain_decimal(c: Column, scale: int) -> Column:
     """Plain decimal text of a double, trailing zeros trimmed to one decimal."""
-    text = c.try_cast(f"decimal(38,{scale})").cast("string")
-    text = F.regexp_replace(text, r"0+$", "")
-    return F.regexp_replace(text, r"\.$", ".0")
+    text = F.rtrim(c.try_cast(f"decimal(38,{scale})").cast("string"), F.lit("0"))
+    return F.when(text.endswith("."), F.concat(text, F.lit("0"))).otherwise(text)
 
 
 def _scientific(c: Column) -> Column:
@@ -75,15 +74,14 @@ def float_text(c: Column | str) -> Column:
 def wallclock_text(ts: Column | str) -> Column:
     """'YYYY-MM-DD HH:MM:SS' plus '.ffffff' only when the fraction is non-zero.
 
-    For a timestamp_ntz the fields are read without any time-zone
-    conversion, so wall-clock times that fall in a daylight-saving gap of
-    the session zone still render as recorded.
+    Read from the timestamp_ntz's own text, so no time-zone conversion is
+    involved and wall-clock times in a daylight-saving gap of the session
+    zone still render as recorded.
     """
-    ts = col_of(ts)
-    base = F.substring(ts.cast("string"), 1, 19)
-    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000 % 1_000_000).cast("int")
-    return F.when(micros == 0, base).otherwise(
-        F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
+    text = col_of(ts).cast("string")  # 'YYYY-MM-DD HH:MM:SS[.f…]', fraction without trailing zeros
+    base = F.substring(text, 1, 19)
+    return F.when(F.length(text) <= 19, base).otherwise(
+        F.concat(base, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     )
 
 

@@ -89,18 +89,19 @@ def stamp(ts: datetime) -> str:
     return ts.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%S")
 
 
-# Columns of an existing ledger table (run_log layout) as this ledger stores them.
-LEDGER_COLUMNS_FROM_RUN_LOG = [
-    F.col("run_id").cast("bigint").alias("run_id"),
-    "process",
-    "kind",
-    "run_ts",
-    "status",
-    F.col("rows_read").cast("bigint").alias("rows_read"),
-    F.col("rows_loaded").cast("bigint").alias("rows_loaded"),
-    F.col("rows_rejected").cast("bigint").alias("rows_rejected"),
-    F.col("rows_duplicate").cast("bigint").alias("rows_duplicate"),
-    F.lit(None).cast("bigint").alias("rows_already_loaded"),
-    "detail",
-    F.lit(None).cast("string").alias("run_key"),
-]
+def ledger_columns_from_run_log() -> list:
+    """Columns of an existing ledger table (run_log layout) as this ledger stores them."""
+    return [
+        F.col("run_id").cast("bigint").alias("run_id"),
+        "process",
+        "kind",
+        "run_ts",
+        "status",
+        F.col("rows_read").cast("bigint").alias("rows_read"),
+        F.col("rows_loaded").cast("bigint").alias("rows_loaded"),
+        F.col("rows_rejected").cast("bigint").alias("rows_rejected"),
+        F.col("rows_duplicate").cast("bigint").alias("rows_duplicate"),
+        F.lit(None).cast("bigint").alias("rows_already_loaded"),
+        "detail",
+        F.lit(None).cast("string").alias("run_key"),
+    ]

@@ -21,7 +21,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_over_cores(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, and
+    every per-row expression after it (hashing, JSON parsing) would run on
+    one core. Such a scan is redistributed round-robin over the cores; a
+    large table, whose splits outnumber the cores, is returned unchanged
+    and pays no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
