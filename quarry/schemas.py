@@ -66,3 +66,38 @@ LEDGER = StructType(
         StructField("run_key", StringType()),
     ]
 )
+
+# Landed events from the request landing, partitioned by arrival dt and hour (UTC).
+BRONZE_LANDED = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("request_id", LongType()),
+        StructField("pos", IntegerType()),
+        StructField("received_at", TimestampType()),
+        StructField("payload", StringType()),
+        StructField("dt", StringType()),
+        StructField("hour", StringType()),
+    ]
+)
+
+REQUEST_QUARANTINE = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("body", StringType()),
+        StructField("reason", StringType()),
+        StructField("dt", StringType()),
+        StructField("hour", StringType()),
+    ]
+)
+
+EVENT_QUARANTINE = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("received_at", TimestampType()),
+        StructField("payload", StringType()),
+        StructField("reason", StringType()),
+        StructField("dt", StringType()),
+        StructField("hour", StringType()),
+    ]
+)
