@@ -42,7 +42,6 @@ from quarry.functions.payload import (
     is_json_object_text,
     kind,
     parse_payload,
-    winner,
 )
 from quarry.functions.text import float_text, parse_time_text, utc_date_text, utc_hour_text
 from quarry.sources.lake import materialize
@@ -89,16 +88,46 @@ def landed_from_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _pick(index: Column, choices: list[Column]) -> Column:
+    """choices[index], or null when the index is null."""
+    out = None
+    for i, c in enumerate(choices):
+        out = F.when(index == i, c) if out is None else out.when(index == i, c)
+    return out
+
+
+def _first_index(flags: list[Column]) -> Column:
+    """Position of the first true flag, else null."""
+    out = None
+    for i, f in enumerate(flags):
+        out = F.when(f, F.lit(i)) if out is None else out.when(f, F.lit(i))
+    return out
+
+
+# Fallback chains: attribute -> (field names in priority order, rule).
+_CHAINS = {
+    "_id": (ID_FIELDS, "present"),
+    "_price": (PRICE_FIELDS, "present"),
+    "_time": (TIME_FIELDS, "truthy"),
+    "_name": (NAME_FIELDS, "truthy"),
+    "_pay": (PAYMENT_FIELDS, "truthy_or_last"),
+    "_cust": (CUSTOMER_FIELDS, "truthy_or_last"),
+    "_cur": (CURRENCY_FIELDS, "exists"),
+    "_qty": (["cantidad"], "exists"),
+    "_amount": (["monto"], "exists"),
+}
+
+
 def with_event_fields(landed: DataFrame) -> DataFrame:
     """Adds the resolved, typed attributes, `event_key` and the rejection `reason`.
 
     Expects `payload` (text), `received_at` (instant) and `received_text`
     (the arrival time text used when the payload has no event time).
 
-    Three small projections: the JSON kind of every known field; the
-    winning field of each fallback chain; then the conversions, applied
-    once to each winner. Keeping the steps apart keeps every generated
-    method small.
+    Small steps, each a projection of short expressions so every one stays
+    compiled: the JSON kind of every known field; one flag per field and
+    rule; the position of each chain's winning field; the winner's value,
+    kind and name picked by that position; then one conversion per winner.
     """
     parsed = landed.withColumn(_P, parse_payload("payload")).withColumn(
         "_is_object", is_json_object_text("payload")
@@ -106,43 +135,40 @@ def with_event_fields(landed: DataFrame) -> DataFrame:
     kinds = parsed.select("*", *[kind(F.col(_P)[n]).alias(f"_k_{n}") for n in PAYLOAD_FIELDS])
     fields = {n: Field(n, F.col(_P)[n], F.col(f"_k_{n}")) for n in PAYLOAD_FIELDS}
 
-    def pick(names):
-        return [fields[n] for n in names]
-
-    id_v, id_n = winner(pick(ID_FIELDS), "present")
-    price_v, price_n = winner(pick(PRICE_FIELDS), "present")
-    time_v, time_n = winner(pick(TIME_FIELDS), "truthy")
-    name_v, name_n = winner(pick(NAME_FIELDS), "truthy")
-    cur, mon = fields[CURRENCY_FIELDS[0]], fields[CURRENCY_FIELDS[1]]
-    pay_a, pay_b = (fields[n] for n in PAYMENT_FIELDS)
-    cust_a, cust_b = (fields[n] for n in CUSTOMER_FIELDS)
-    chosen = kinds.select(
+    flag_cols = {}
+    for names, rule in _CHAINS.values():
+        base_rule = "truthy" if rule == "truthy_or_last" else rule
+        for n in names:
+            flag_cols[f"_{base_rule}_{n}"] = getattr(fields[n], base_rule)()
+    flagged = kinds.select("*", *[c.alias(a) for a, c in flag_cols.items()])
+
+    def index_of(names, rule):
+        if rule == "truthy_or_last":  # first truthy, else the last field as it is
+            return F.when(F.col(f"_truthy_{names[0]}"), F.lit(0)).otherwise(F.lit(len(names) - 1))
+        return _first_index([F.col(f"_{rule}_{n}") for n in names])
+
+    indexed = flagged.select("*", *[index_of(n, r).alias(f"{slot}_i") for slot, (n, r) in _CHAINS.items()])
+    chosen = indexed.select(
         *landed.columns,
         "_is_object",
-        id_v.alias("_id_v"), id_n.alias("_id_n"),
-        price_v.alias("_price_v"), price_n.alias("_price_n"),
-        time_v.alias("_time_v"), time_n.alias("_time_n"),
-        name_v.alias("_name_v"), name_n.alias("_name_n"),
-        F.when(cur.exists(), cur.v).when(mon.exists(), mon.v).alias("_cur_v"),
-        F.when(cur.exists(), F.lit(cur.name)).when(mon.exists(), F.lit(mon.name)).alias("_cur_n"),
-        (cur.exists() | mon.exists()).alias("_cur_given"),
-        F.when(pay_a.truthy(), pay_a.v).otherwise(pay_b.v).alias("_pay_v"),
-        F.when(pay_a.truthy(), F.lit(PAYMENT_FIELDS[0])).otherwise(F.lit(PAYMENT_FIELDS[1])).alias("_pay_n"),
-        F.when(cust_a.truthy(), cust_a.v).otherwise(cust_b.v).alias("_cust_v"),
-        F.when(cust_a.truthy(), F.lit(CUSTOMER_FIELDS[0])).otherwise(F.lit(CUSTOMER_FIELDS[1])).alias("_cust_n"),
-        F.col(_P)["cantidad"].alias("_qty_v"),
-        F.col(_P)["monto"].alias("_amount_v"),
+        *[
+            col.alias(f"{slot}_{part}")
+            for slot, (names, _) in _CHAINS.items()
+            for part, col in (
+                ("v", _pick(F.col(f"{slot}_i"), [F.col(_P)[n] for n in names])),
+                ("k", F.coalesce(_pick(F.col(f"{slot}_i"), [F.col(f"_k_{n}") for n in names]), F.lit("missing"))),
+                ("n", _pick(F.col(f"{slot}_i"), [F.lit(n) for n in names])),
+            )
+        ],
     )
-    slots = ["_id", "_price", "_time", "_name", "_cur", "_pay", "_cust", "_qty", "_amount"]
-    typed = chosen.select("*", *[kind(F.col(f"{s}_v")).alias(f"{s}_k") for s in slots])
 
-    def slot(s, name=None):
-        return Field(F.col(f"{s}_n") if name is None else name, F.col(f"{s}_v"), F.col(f"{s}_k"))
+    def slot(name):
+        return Field(F.col(f"{name}_n"), F.col(f"{name}_v"), F.col(f"{name}_k"))
 
     payload = F.col("payload")
     component_id = slot("_id").text(payload)
-    qty, qty_overflow = slot("_qty", "cantidad").integer()
-    resolved = typed.select(
+    qty, qty_overflow = slot("_qty").integer()
+    resolved = chosen.select(
         *landed.columns,
         "_is_object",
         component_id.alias("component_id"),
@@ -150,10 +176,10 @@ def with_event_fields(landed: DataFrame) -> DataFrame:
         slot("_price").number().alias("_price_raw"),
         F.coalesce(slot("_time").text(payload), F.col("received_text")).alias("time_text"),
         slot("_name").text(payload).alias("_name_text"),
-        F.when(F.col("_cur_given"), slot("_cur").text(payload)).otherwise(F.lit(DEFAULT_CURRENCY)).alias("currency"),
+        F.when(F.col("_cur_k") != "missing", slot("_cur").text(payload)).otherwise(F.lit(DEFAULT_CURRENCY)).alias("currency"),
         qty.alias("_qty"),
         qty_overflow.alias("_qty_overflow"),
-        slot("_amount", "monto").number().alias("_amount_raw"),
+        slot("_amount").number().alias("_amount_raw"),
         slot("_pay").text(payload).alias("payment_method"),
         slot("_cust").text(payload).alias("customer"),
     ).withColumn("component_name", F.coalesce(F.col("_name_text"), F.col("component_id")))
