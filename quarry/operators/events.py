@@ -69,25 +69,30 @@ _P = "_payload_fields"
 
 
 def landed_from_bronze(bronze: DataFrame) -> DataFrame:
-    """Bronze rows (arrival time as ISO text) -> distinct landed events.
+    """Bronze rows (arrival time as ISO text) -> landed events ready for cleaning.
 
-    Rows repeated exactly are read once here; `copies` keeps how many times
-    each was stored, for run counters. Grouping on all columns runs as a
-    partial hash aggregate, so repeats are removed map-side.
+    Every stored row is kept (copies = 1); exact repeats are collapsed after
+    resolution by `collapse_copies`, so the expensive per-row work runs in
+    the scan stage, spread over all input splits, rather than after a
+    shuffle whose partitions may be coalesced.
     """
-    cols = ["event_id", "received_at", "payload", "dt", "hour"]
-    distinct = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return distinct.select(
+    return bronze.select(
         "event_id",
         parse_time_text("received_at").alias("received_at"),
         F.col("received_at").alias("received_text"),
         "payload",
         "dt",
         "hour",
-        "copies",
+        F.lit(1).cast("bigint").alias("copies"),
     )
 
 
+def collapse_copies(resolved: DataFrame) -> DataFrame:
+    """One row per distinct stored row, `copies` summed (a partial hash aggregate)."""
+    keys = [c for c in resolved.columns if c != "copies"]
+    return resolved.groupBy(*keys).agg(F.sum("copies").alias("copies"))
+
+
 def _pick(index: Column, choices: list[Column]) -> Column:
     """choices[index], or null when the index is null."""
     out = None
@@ -274,13 +279,15 @@ def resolve_events(landed: DataFrame) -> DataFrame:
 
 def bronze_outcomes(bronze: DataFrame) -> DataFrame:
     """Outcome of every distinct Bronze event; the first per key by (arrival, event_id)."""
-    fielded = resolve_events(landed_from_bronze(bronze))
+    fielded = collapse_copies(resolve_events(landed_from_bronze(bronze)))
     return event_outcomes(fielded, ["received_at", "event_id"])
 
 
 def arrival_partition_counts(bronze: DataFrame) -> DataFrame:
     """Per arrival folder: distinct events, corrupt payloads, and arrivals filed in another folder."""
-    landed = landed_from_bronze(bronze)
+    landed = bronze.select("event_id", "received_at", "payload", "dt", "hour").distinct().select(
+        "event_id", parse_time_text("received_at").alias("received_at"), "payload", "dt", "hour"
+    )
     ts = F.col("received_at")
     mismatch = F.coalesce(
         (utc_date_text(ts) != F.col("dt")) | (utc_hour_text(ts) != F.col("hour")), F.lit(True)
