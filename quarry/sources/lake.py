@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -100,3 +101,21 @@ class Lake:
 
     def checkpoint(self, name: str) -> str:
         return self.path("_checkpoints", name)
+
+
+def only_partitions_of(existing: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """Restrict a partitioned table to the partition values present in a batch.
+
+    Used before insert-if-absent anti-joins: dynamic partition pruning does
+    not prune the right side of a left-anti join, so the batch's distinct
+    partition values (a handful of dates or hours) are collected and applied
+    as a static filter, which prunes the scan to those folders.
+    """
+    values = [tuple(r) for r in batch.select(*columns).distinct().collect()]
+    if not values:
+        return existing.limit(0)
+    if len(columns) == 1:
+        return existing.filter(F.col(columns[0]).isin([v[0] for v in values]))
+    first = sorted({v[0] for v in values})
+    cond = F.struct(*[F.col(c) for c in columns]).isin([F.struct(*[F.lit(x) for x in v]) for v in values])
+    return existing.filter(F.col(columns[0]).isin(first)).filter(cond)

@@ -27,7 +27,7 @@ from quarry.operators.events import landed_from_bronze
 from quarry.plans.event_jobs import BRONZE_EVENT_SCHEMA, BatchLoad, read_price_facts
 from quarry.plans.price_reports import label
 from quarry.schemas import BRONZE_LANDED
-from quarry.sources.lake import Lake, materialize, path_exists
+from quarry.sources.lake import Lake, materialize, only_partitions_of, path_exists
 from quarry.streaming.requests import REQUEST_SCHEMA, land_requests
 
 STREAM_ORDER = ("received_at", "request_id", "pos")
@@ -42,7 +42,7 @@ def events_of_requests(spark: SparkSession, batch: DataFrame, lake: Lake) -> Dat
     )
     if not path_exists(spark, lake.bronze_events):
         return None
-    bronze = spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events)
+    bronze = only_partitions_of(spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events), keys, ["dt", "hour"])
     events = bronze.join(keys, ["dt", "hour", "request_id"], "left_semi")
     return events.select(
         "event_id",

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from quarry.functions.text import utc_date_text, utc_hour_text
 from quarry.operators import requests as rq
 from quarry.schemas import BRONZE_LANDED, REQUEST_QUARANTINE
-from quarry.sources.lake import Lake, materialize, path_exists
+from quarry.sources.lake import Lake, materialize, only_partitions_of, path_exists
 
 REQUEST_SCHEMA = StructType(
     [
@@ -32,13 +32,14 @@ REQUEST_SCHEMA = StructType(
 
 def _not_landed_yet(spark: SparkSession, requests: DataFrame, lake: Lake) -> DataFrame:
     keyed = requests.withColumn("dt", utc_date_text("received_at")).withColumn("hour", utc_hour_text("received_at"))
+    keyed = materialize(keyed, "incoming-requests")
     seen = []
     if path_exists(spark, lake.bronze_events):
-        seen.append(spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events).select("dt", "hour", "request_id"))
+        bronze = spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events)
+        seen.append(only_partitions_of(bronze, keyed, ["dt", "hour"]).select("dt", "hour", "request_id"))
     if path_exists(spark, lake.request_quarantine):
-        seen.append(
-            spark.read.schema(REQUEST_QUARANTINE).parquet(lake.request_quarantine).select("dt", "hour", "request_id")
-        )
+        rejects = spark.read.schema(REQUEST_QUARANTINE).parquet(lake.request_quarantine)
+        seen.append(only_partitions_of(rejects, keyed, ["dt", "hour"]).select("dt", "hour", "request_id"))
     for s in seen:
         keyed = keyed.join(s.distinct(), ["dt", "hour", "request_id"], "left_anti")
     return keyed.drop("dt", "hour")
