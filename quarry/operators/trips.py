@@ -166,6 +166,22 @@ def trip_outcomes(raw: DataFrame, period: str | None = None) -> DataFrame:
     return judged_valid.unionByName(rejected)
 
 
+def key_parts() -> list[Column]:
+    """Columns whose values fix a valid row's trip_key.
+
+    The key text writes each part injectively (the fare's shortest text
+    tells -0.0 from 0.0, which Spark's grouping merges, hence the extra
+    flag), so equal parts mean equal keys. Grouping on the parts lets plans
+    that never output the key skip hashing and rendering altogether.
+    """
+    fare = F.col("fare_amount")
+    negative_zero = (fare == 0) & fare.cast("string").startswith("-")
+    return [
+        F.col("period"), F.col("VendorID"), F.col("tpep_pickup_datetime"), F.col("PULocationID"),
+        F.col("DOLocationID"), fare, negative_zero,
+    ]
+
+
 def silver_trips(raw: DataFrame) -> DataFrame:
     """Cleaned, enriched trips, one row per (period, trip_key): the lowest src_row.
 
@@ -177,7 +193,7 @@ def silver_trips(raw: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     checked = with_trip_checks(raw).filter(F.col("reason").isNull())
-    w = Window.partitionBy("period", "trip_key").orderBy("src_row")
+    w = Window.partitionBy(*key_parts()).orderBy("src_row")
     first = checked.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return conform_trips(first)
 
