@@ -30,6 +30,7 @@ def test_producer_payload(spark):
     assert (r.component_id, r.component_name, r.event_key) == ("7", "7", "efc8aceeb4bc0e8c950811ed9d8bf299")
 
 
+# Payloads below are made up for the test, including the deliberately broken ones.
 PAYLOAD_CASES = [
         ('{"id":0,"price":0}', {"component_id": "0", "price": 0.0, "reason": None, "time_text": ARRIVAL}),
         ('{"id":"","sku":"A","precio":null,"price":" 12 "}', {"component_id": "A", "price": 12.0}),
@@ -78,6 +79,7 @@ def test_payload_rules(resolved_cases, index):
 
 
 def test_same_key_first_wins(spark):
+    # two sales made up for the test: same id, time and price, different customers
     a = '{"id":"A","price":1,"timestamp":"2026-07-11T10:00:00Z","customer":"X"}'
     b = '{"id":"A","price":1,"timestamp":"2026-07-11T10:00:00Z","customer":"Y"}'
     df = spark.createDataFrame(

@@ -88,3 +88,42 @@ def test_streamed_zone_hour_counts_equal_batch(spark, tables_small):
     streamed = spark.read.parquet(table)
     batch = trip_reports.zone_hour_counts_from_tables(spark, tables_small)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_failed_load_records_error_and_stays_retryable(spark, tables_small):
+    lake = Lake(new_work_dir(spark, "test-failed-load"))
+    broken = tables.trip_records(spark, tables_small).drop("fare_amount")  # a file missing a required column
+    with pytest.raises(Exception):
+        batch_jobs.load_trip_month(spark, broken, "2024-01", lake)
+    rows = read_ledger(spark, lake.ledger).collect()
+    assert [(r.process, r.status) for r in rows] == [("batch_taxi_2024-01", "ERROR")]
+    assert rows[0].detail
+    # an ERROR row does not block a retry (the raw copy landed first is kept, so retry from a new lake folder)
+    lake2 = Lake(new_work_dir(spark, "test-failed-load-retry"))
+    good = tables.trip_records(spark, tables_small).filter(F.col("src_file") == "trips_2024-01.parquet")
+    assert batch_jobs.load_trip_month(spark, good, "2024-01", lake2).action == "loaded"
+
+
+def test_sales_columns_migration_is_idempotent(spark, tables_small):
+    lake = Lake(new_work_dir(spark, "test-migration"))
+    path = lake.path("facts")
+    tables.price_facts(spark, tables_small).write.parquet(path)
+    name = "facts_" + lake.root.rsplit("/", 1)[-1]
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    assert event_jobs.add_sales_columns(spark, name) == ["quantity", "amount", "payment_method", "customer"]
+    assert event_jobs.add_sales_columns(spark, name) == []
+    df = spark.table(name)
+    assert df.columns[-4:] == ["quantity", "amount", "payment_method", "customer"]
+    assert df.filter("quantity is not null or amount is not null or customer is not null").isEmpty()
+    assert df.count() == tables.price_facts(spark, tables_small).count()
+
+
+def test_jdbc_sync_round_trip(spark, tables_small):
+    folder = new_work_dir(spark, "test-jdbc")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    url = f"jdbc:derby:{local}/db;create=true"
+    facts = tables.price_facts(spark, tables_small)
+    assert event_jobs.sync_to_jdbc(facts, url, "prices") == facts.count()
+    assert event_jobs.sync_to_jdbc(facts, url, "prices") == 0
+    back = spark.read.jdbc(url, "prices").select(*facts.columns)
+    assert back.exceptAll(facts).isEmpty() and facts.exceptAll(back).isEmpty()

@@ -15,6 +15,7 @@ RAW_SCHEMA = (
     "total_amount double, congestion_surcharge double, airport_fee double, src_file string, src_row bigint"
 )
 
+# A trip row made up for the test; each case changes one field of it.
 BASE = dict(
     VendorID=1, tpep_pickup_datetime=datetime(2022, 1, 1, 0, 35, 40), tpep_dropoff_datetime=datetime(2022, 1, 1, 0, 53, 29),
     passenger_count=2.0, trip_distance=3.8, RatecodeID=1.0, store_and_fwd_flag="N", PULocationID=142, DOLocationID=236,
