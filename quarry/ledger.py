@@ -105,3 +105,17 @@ def ledger_columns_from_run_log() -> list:
         "detail",
         F.lit(None).cast("string").alias("run_key"),
     ]
+
+
+def create_tables(spark: SparkSession, lake) -> None:
+    """Create the trip fact, price fact and ledger tables where absent (empty, with their schemas)."""
+    from quarry.plans.event_jobs import GOLD_PRICE_SCHEMA
+    from quarry.schemas import TRIP_FACT
+
+    for path, schema, parts in (
+        (lake.gold_trips, TRIP_FACT, ["period"]),
+        (lake.gold_prices, GOLD_PRICE_SCHEMA, ["event_date"]),
+        (lake.ledger, LEDGER, []),
+    ):
+        if not path_exists(spark, path):
+            spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(path)

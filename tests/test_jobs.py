@@ -127,3 +127,35 @@ def test_jdbc_sync_round_trip(spark, tables_small):
     assert event_jobs.sync_to_jdbc(facts, url, "prices") == 0
     back = spark.read.jdbc(url, "prices").select(*facts.columns)
     assert back.exceptAll(facts).isEmpty() and facts.exceptAll(back).isEmpty()
+
+
+def test_create_tables_is_idempotent(spark):
+    from quarry.ledger import create_tables
+
+    lake = Lake(new_work_dir(spark, "test-create-tables"))
+    create_tables(spark, lake)
+    create_tables(spark, lake)
+    assert batch_jobs.read_trip_facts(spark, lake).isEmpty()
+    assert event_jobs.read_price_facts(spark, lake).isEmpty()
+    assert read_ledger(spark, lake.ledger).isEmpty()
+
+
+def test_jsonl_bronze_skips_blank_lines_and_keeps_corrupt_ones(spark, tmp_path):
+    from quarry.sources.bronze_files import read_jsonl_bronze
+
+    # envelopes made up for the test: two good lines, a blank line and a truncated line
+    folder = tmp_path / "dt=2024-01-01" / "hour=07"
+    folder.mkdir(parents=True)
+    (folder / "events.jsonl").write_text(
+        '{"event_id": "e1", "received_at": "2024-01-01T07:00:00+00:00", "payload": {"id": "A", "price": 1}}\n'
+        "\n"
+        '{"event_id": "e2", "received_at": "2024-01-01T07:00:01+00:00", "payload": {"id": "B", "price": 2.5}}\n'
+        '{"event_id": "e3", "received_at": "2024-01-01T07:00:02+00:00", "payload": {"id": "C", "pri\n',
+        encoding="utf-8",
+    )
+    good, bad = read_jsonl_bronze(spark, str(tmp_path))
+    rows = sorted(good.collect(), key=lambda r: r.event_id)
+    assert [r.event_id for r in rows] == ["e1", "e2"]
+    assert rows[0].payload == '{"id": "A", "price": 1}'  # the stored text, unchanged
+    assert (rows[0].dt, rows[0].hour) == ("2024-01-01", "07")
+    assert bad.count() == 1
