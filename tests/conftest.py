@@ -36,6 +36,11 @@ def tables_small():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def tables_mid():
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def tables_odd():
     path = os.path.join(data_root(), "odd")
@@ -60,3 +65,37 @@ def as_bag(rows):
     """Rows as a sorted list of normalized tuples, for order-insensitive comparison."""
     out = [tuple(normalize(v) for v in r) for r in rows]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got_rows, want_rows):
+    """Equal as bags of rows, floats compared with a relative tolerance."""
+
+    def loose(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else f"{v:.3e}"
+        return str(v)
+
+    def key(t):
+        return tuple((x is None, loose(x)) for x in t)
+
+    got = sorted((tuple(normalize_exact(v) for v in r) for r in got_rows), key=key)
+    want = sorted((tuple(normalize_exact(v) for v in r) for r in want_rows), key=key)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert _close(a, b), (a, b)
+
+
+def normalize_exact(value):
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize_exact(v) for v in value)
+    if hasattr(value, "tzinfo") and value.tzinfo is not None:
+        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    return value
