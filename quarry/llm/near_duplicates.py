@@ -35,7 +35,7 @@ THRESHOLD = 75
 #: A shingle counts as common when this many of the documents a task reads together have it. Which ones are
 #: known affects the order in step 2 and so the speed, never the result.
 COMMON_IN = 3
-READ_TOGETHER = 8_000_000
+READ_TOGETHER = 3_000_000
 MAX_COMMON = 1_000_000
 BITMAP_BITS = 1024
 TILE_ROWS = 4096
@@ -72,8 +72,8 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 def _common(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in at least COMMON_IN of the sets, and in how many."""
     shingles = np.concatenate(sets)
-    place = (shingles >> np.uint64(40)).astype(np.int64)
-    shingles = np.sort(shingles[np.bincount(place, minlength=1 << 24)[place] >= COMMON_IN])
+    place = (shingles >> np.uint64(42)).astype(np.int32)
+    shingles = np.sort(shingles[np.bincount(place)[place] >= COMMON_IN])
     first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])[:len(shingles)])
     counts = np.diff(first, append=len(shingles))
     return shingles[first[counts >= COMMON_IN]], counts[counts >= COMMON_IN]
@@ -204,6 +204,29 @@ def _verified(pairs: DataFrame, documents: DataFrame, threshold: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(linked(F.col("set_a"), F.col("set_b"))).select("a", "b")
 
 
+def _may_link(n: np.ndarray, other: np.ndarray, bitmap: np.ndarray, others: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether sets of sizes n and `other` can overlap enough, given the bits in which their bitmaps differ."""
+    apart = np.bitwise_count(bitmap ^ others).sum(axis=-1, dtype=np.int64)
+    most = np.minimum((n + other - apart) // 2, np.minimum(n, other))
+    return 100 * most >= threshold * (n + other - most)
+
+
+def _bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Those of the pairs (a, b) that may be linked by size and bitmap."""
+
+    @F.arrow_udf("boolean")
+    def may_link(n: pa.Array, other: pa.Array, bitmap: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(_may_link(n.to_numpy(), other.to_numpy(), _bitmaps(bitmap), _bitmaps(others), threshold))
+
+    left, right = (sets.select(F.col("id").alias(x), F.struct("n", "bitmap").alias(f"set_{x}")) for x in "ab")
+    fits = may_link("set_a.n", "set_b.n", "set_a.bitmap", "set_b.bitmap")
+    return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
+
+
 def _tile_pairs(rows: dict[str, np.ndarray], threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a tile that are not connected yet and may reach the threshold by size and bitmap."""
     order = np.argsort(rows["n"], kind="stable")
@@ -217,9 +240,7 @@ def _tile_pairs(rows: dict[str, np.ndarray], threshold: int) -> Iterator[tuple[n
             fits &= block[other] != block[i]
         at = np.flatnonzero(fits) + i + 1
         if len(at):
-            apart = np.bitwise_count(bitmap[at] ^ bitmap[i]).sum(axis=1, dtype=np.int64)
-            most = (n[i] + n[at] - apart) // 2
-            at = at[100 * most >= threshold * (n[i] + n[at] - most)]
+            at = at[_may_link(n[i], n[at], bitmap[i], bitmap[at], threshold)]
             yield np.full(len(at), ids[i]), ids[at]
 
 
@@ -231,7 +252,7 @@ def _unconnected_pairs(keys: DataFrame, sets: DataFrame, clusters: DataFrame, th
 
         def tiles(table: pa.Table) -> Iterator[pa.RecordBatch]:
             columns = {c: table[c].to_numpy() for c in ("key", "tile", "id", "n", "cluster", "block")}
-            columns["bitmap"] = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(table), -1)
+            columns["bitmap"] = _bitmaps(table["bitmap"])
             changes = (np.diff(columns["key"]) != 0) | (np.diff(columns["tile"]) != 0)
             borders = [0, *(np.flatnonzero(changes) + 1), len(table)]
             for a, b in zip(borders[:-1], borders[1:]):
@@ -320,7 +341,7 @@ def near_duplicates(
             .where("id <> b")
             .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
         )
-        links = staged(_verified(staged(nearest, "nearest"), texts, threshold), "links")
+        links = staged(_verified(staged(_possible(nearest, sets, threshold), "nearest"), texts, threshold), "links")
         clusters = components(links, f"{folder}/clusters").withColumnRenamed("component", "cluster")
         pairs = _unconnected_pairs(keys.select("key", "id").distinct(), sets, clusters, threshold)
         more = staged(_verified(staged(pairs, "pairs"), texts, threshold), "more-links")
