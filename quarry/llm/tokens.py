@@ -3,8 +3,8 @@
 Byte-pair encoders spend most of their time on words they have seen before.
 A text is cut at single spaces and newlines between other characters; neither
 byte-level nor word-level pre-tokenizers join anything across such a place,
-so the ids of the parts, a leading space kept with its word, are the ids of
-the text. Texts with any other white space are encoded as a whole.
+nor letters with a full stop or comma. So the ids of the parts, a leading
+space kept with its word, are the ids of the text. Texts with any other white space are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Words held in memory per Python worker and kind; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,14 +29,24 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, before: str):
         super().__init__()
         self.tokenizer, self.before = tokenizer, before
+        self.marks = {mark: _encoded(tokenizer, mark) for mark in ".,"}
+        self.ignores_case = _encoded(tokenizer, "A") == _encoded(tokenizer, "a")
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        alone = not word or word[0].isspace() or word[-1].isspace()
-        self[word] = ids = None if alone else _encoded(self.tokenizer, self.before + word)
+        self[word] = ids = self._ids(word)
         return ids
 
+    def _ids(self, word: str) -> bytes | None:
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        if word[-1] in self.marks and word[-2:-1].isalpha():
+            return self[word[:-1]] + self.marks[word[-1]]
+        if self.ignores_case and word.isascii() and word != (lower := word.lower()):
+            return self[lower]
+        return _encoded(self.tokenizer, self.before + word)
+
 
 def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
