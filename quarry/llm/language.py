@@ -23,7 +23,7 @@ from quarry.llm.samples import sample_rows
 UNDETERMINED = "und"
 #: Labelled documents per language that the piece probabilities are learned from.
 SAMPLE_PER_LANGUAGE = 300
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Letters scored at once; longer runs of letters are cut.
 MAX_LETTERS = 24
 
@@ -48,7 +48,8 @@ class LanguageModel:
         self.pieces, self.languages = pieces, languages
         counts = counts + _SMOOTHING
         self.probability = np.vstack([counts / counts.sum(axis=0), np.full(len(languages), _UNKNOWN)])
-        self.longest = max(map(len, pieces), default=1)
+        #: Piece numbers, and -1 for beginnings of pieces that are none themselves.
+        self.beginnings = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | pieces
 
     @classmethod
     def fit(cls, texts: Iterable[tuple[str, str]], vocabulary: str) -> LanguageModel:
@@ -74,19 +75,28 @@ class LanguageModel:
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, all words advancing together."""
-        unknown, found = len(self.pieces), []
+        unknown, beginnings = len(self.pieces), self.beginnings
+        ends, rows, begins, pieces = [], [], [], []
         for row, word in enumerate(words):
             marked = _WORD_START + word
             for begin in range(len(marked)):
-                for end in range(begin + 1, min(len(marked), begin + self.longest) + 1):
-                    piece = self.pieces.get(marked[begin:end], unknown if end == begin + 1 else None)
-                    if piece is not None:
-                        found.append((end, row, begin, piece))
+                for end in range(begin + 1, len(marked) + 1):
+                    piece = beginnings.get(marked[begin:end])
+                    if end == begin + 1 and (piece is None or piece < 0):
+                        pieces.append(unknown)
+                    elif piece is not None and piece >= 0:
+                        pieces.append(piece)
+                    if len(pieces) > len(ends):
+                        ends.append(end)
+                        rows.append(row)
+                        begins.append(begin)
+                    if piece is None:
+                        break
         sizes = np.array([len(word) + 1 for word in words])
         forward = np.zeros((len(words), int(sizes.max()) + 1, len(self.languages)))
         forward[:, 0] = 1
-        found.sort()
-        ends, rows, begins, pieces = np.array(found).T
+        order = np.lexsort((rows, ends))
+        ends, rows, begins, pieces = (np.array(column)[order] for column in (ends, rows, begins, pieces))
         cuts = np.flatnonzero(np.diff(ends, prepend=-1, append=-1))
         for a, b in zip(cuts[:-1], cuts[1:]):
             # sorted by row within one end: sums of neighbouring entries are sums per word

@@ -10,7 +10,9 @@ more of their union. The join loses no link and never compares all pairs:
 3. Each document is compared with the smallest one it shares a shingle with,
    which joins most groups of copies at the cost of one comparison each.
 4. What shares a shingle but is not connected yet meets in tiles, ordered by
-   size. Documents of fitting size are compared by hashed bitmaps: the bits
+   size: first each document in a few tiles, to pick its likeliest partner,
+   which joins the rest of large groups; then all that is still unconnected,
+   in all its tiles. Documents of fitting size are compared by hashed bitmaps: the bits
    that differ bound the overlap from above, and only pairs that may still
    reach the threshold have their sorted sets intersected.
 """
@@ -39,6 +41,9 @@ READ_TOGETHER = 3_000_000
 MAX_COMMON = 1_000_000
 BITMAP_BITS = 1024
 TILE_ROWS = 4096
+#: Times that documents pick one partner before all pairs left are compared, and in how many tiles they do.
+PICKING_ROUNDS = 2
+PICKING_KEYS = 3
 FILTER_BITS = 1 << 24
 
 _DESCRIBED = pa.schema([
@@ -204,11 +209,11 @@ def _verified(pairs: DataFrame, documents: DataFrame, threshold: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(linked(F.col("set_a"), F.col("set_b"))).select("a", "b")
 
 
-def _may_link(n: np.ndarray, other: np.ndarray, bitmap: np.ndarray, others: np.ndarray, threshold: int) -> np.ndarray:
-    """Whether sets of sizes n and `other` can overlap enough, given the bits in which their bitmaps differ."""
+def _most_similar(n: np.ndarray, other: np.ndarray, bitmap: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The highest percentage of overlap that sets of these sizes can have, given the bits in which they differ."""
     apart = np.bitwise_count(bitmap ^ others).sum(axis=-1, dtype=np.int64)
     most = np.minimum((n + other - apart) // 2, np.minimum(n, other))
-    return 100 * most >= threshold * (n + other - most)
+    return 100 * most / (n + other - most)
 
 
 def _bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -220,15 +225,17 @@ def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def may_link(n: pa.Array, other: pa.Array, bitmap: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(_may_link(n.to_numpy(), other.to_numpy(), _bitmaps(bitmap), _bitmaps(others), threshold))
+        return pa.array(_most_similar(n.to_numpy(), other.to_numpy(), _bitmaps(bitmap), _bitmaps(others)) >= threshold)
 
     left, right = (sets.select(F.col("id").alias(x), F.struct("n", "bitmap").alias(f"set_{x}")) for x in "ab")
     fits = may_link("set_a.n", "set_b.n", "set_a.bitmap", "set_b.bitmap")
     return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
 
 
-def _tile_pairs(rows: dict[str, np.ndarray], threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a tile that are not connected yet and may reach the threshold by size and bitmap."""
+def _tile_pairs(
+    rows: dict[str, np.ndarray], threshold: int, pick: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a tile that are not connected yet and may reach the threshold; `pick`: one for each document."""
     order = np.argsort(rows["n"], kind="stable")
     ids, n, cluster, block, bitmap = (rows[c][order] for c in ("id", "n", "cluster", "block", "bitmap"))
     two_blocks = block.min() != block.max()
@@ -240,11 +247,14 @@ def _tile_pairs(rows: dict[str, np.ndarray], threshold: int) -> Iterator[tuple[n
             fits &= block[other] != block[i]
         at = np.flatnonzero(fits) + i + 1
         if len(at):
-            at = at[_may_link(n[i], n[at], bitmap[i], bitmap[at], threshold)]
+            similar = _most_similar(n[i], n[at], bitmap[i], bitmap[at])
+            at = at[similar >= (max(threshold, similar.max()) if pick else threshold)][:1 if pick else None]
             yield np.full(len(at), ids[i]), ids[at]
 
 
-def _unconnected_pairs(keys: DataFrame, sets: DataFrame, clusters: DataFrame, threshold: int) -> DataFrame:
+def _unconnected_pairs(
+    keys: DataFrame, sets: DataFrame, clusters: DataFrame, threshold: int, pick: bool = False
+) -> DataFrame:
     """Candidate pairs of documents that share a key but no cluster; keys with many documents are split into tiles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +266,7 @@ def _unconnected_pairs(keys: DataFrame, sets: DataFrame, clusters: DataFrame, th
             changes = (np.diff(columns["key"]) != 0) | (np.diff(columns["tile"]) != 0)
             borders = [0, *(np.flatnonzero(changes) + 1), len(table)]
             for a, b in zip(borders[:-1], borders[1:]):
-                for left, right in _tile_pairs({c: v[a:b] for c, v in columns.items()}, threshold):
+                for left, right in _tile_pairs({c: v[a:b] for c, v in columns.items()}, threshold, pick):
                     if len(left):
                         low, high = np.minimum(left, right), np.maximum(left, right)
                         yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], schema=_TILE_PAIRS)
@@ -281,7 +291,11 @@ def _unconnected_pairs(keys: DataFrame, sets: DataFrame, clusters: DataFrame, th
         .where("low < high")
         .select("key", F.ceil(F.col("rows") / TILE_ROWS).alias("blocks"))
     )
-    rows = placed.join(open_keys, "key").join(sets.select("id", "n", "bitmap"), "id")
+    met = placed.join(open_keys, "key")
+    if pick:
+        few = met.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("key")), 1, PICKING_KEYS).alias("keys"))
+        met = met.join(few.select("id", F.explode("keys").alias("key")), ["id", "key"])
+    rows = met.join(sets.select("id", "n", "bitmap"), "id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     tile = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
@@ -342,10 +356,13 @@ def near_duplicates(
             .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
         )
         links = staged(_verified(staged(_possible(nearest, sets, threshold), "nearest"), texts, threshold), "links")
-        clusters = components(links, f"{folder}/clusters").withColumnRenamed("component", "cluster")
-        pairs = _unconnected_pairs(keys.select("key", "id").distinct(), sets, clusters, threshold)
-        more = staged(_verified(staged(pairs, "pairs"), texts, threshold), "more-links")
-        connected = components(links.unionByName(more), f"{folder}/components")
+        meeting = staged(keys.select("key", "id").distinct(), "meeting")
+        for turn in range(PICKING_ROUNDS + 1):
+            clusters = components(links, f"{folder}/clusters-{turn}").withColumnRenamed("component", "cluster")
+            pairs = _unconnected_pairs(meeting, sets, clusters, threshold, pick=turn < PICKING_ROUNDS)
+            more = _verified(staged(pairs, f"pairs-{turn}"), texts, threshold)
+            links = staged(links.unionByName(more), f"links-{turn}")
+        connected = components(links, f"{folder}/components")
         found = members.join(connected.withColumnRenamed("id", "class_id"), "class_id", "left")
         return found.select(
             F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "class_id",
