@@ -41,7 +41,8 @@ class _WordIds(dict):
     def _ids(self, word: str) -> bytes | None:
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        if word[-1] in self.marks and word[-2:-1].isalpha():
+        # lower-casing turns the letter İ into two characters, of which the second is no letter
+        if word[-1] in self.marks and word[-2:-1].lower()[-1:].isalpha():
             return self[word[:-1]] + self.marks[word[-1]]
         if self.ignores_case and word.isascii() and word != (lower := word.lower()):
             return self[lower]
