@@ -68,7 +68,7 @@ def is_json_object_text(payload: Column | str) -> Column:
     p = col_of(payload)
     wrapped = F.from_json(F.concat(F.lit("["), p, F.lit(",0]")), "array<string>", JSON_OPTIONS)
     return (
-        F.coalesce(F.ltrim(p).startswith("{"), F.lit(False))
+        F.coalesce(p.rlike(r"^[ \t\r\n]*+\{"), F.lit(False))
         & F.coalesce(F.size(wrapped) == 2, F.lit(False))
         & F.coalesce(wrapped[1] == "0", F.lit(False))
     )
@@ -178,10 +178,3 @@ class Field:
             .otherwise(F.lit(False))
         )
         return value, overflow
-
-
-def winner(fields: list[Field], rule: str) -> tuple[Column, Column]:
-    """(VARIANT, field name) of the first field satisfying `rule` ('present' or 'truthy')."""
-    value = F.coalesce(*[F.when(getattr(f, rule)(), f.v) for f in fields])
-    name = F.coalesce(*[F.when(getattr(f, rule)(), f.name) for f in fields])
-    return value, name

@@ -7,20 +7,24 @@ expressions, so they run inside whole-stage codegen on the executors.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON-ish time text: date, optionally a time of day with fraction and zone.
 TIME_TEXT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 # Decimal text accepted as a number: optional sign, digits with single
-# underscores between them, optional fraction and exponent.
+# underscores between them, optional fraction and exponent. The possessive
+# repeats (*+) run as a loop, so a text of any length is matched without
+# recursion.
 DECIMAL_TEXT_PATTERN = (
-    r"^[+-]?(?:\d(?:_?\d)*(?:\.(?:\d(?:_?\d)*)?)?|\.\d(?:_?\d)*)(?:[eE][+-]?\d(?:_?\d)*)?$"
+    r"^[+-]?(?:\d(?:_?\d)*+(?:\.(?:\d(?:_?\d)*+)?)?|\.\d(?:_?\d)*+)(?:[eE][+-]?\d(?:_?\d)*+)?\z"
 )
-INTEGER_TEXT_PATTERN = r"^[+-]?\d(?:_?\d)*$"
+INTEGER_TEXT_PATTERN = r"^[+-]?\d(?:_?\d)*+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -86,25 +90,27 @@ def wallclock_text(ts: Column | str) -> Column:
 
 
 def utc_wallclock(ts: Column | str) -> Column:
-    """The UTC wall-clock reading of an instant, whatever the session zone."""
-    return F.to_utc_timestamp(col_of(ts), F.current_timezone())
+    """The UTC wall-clock reading (timestamp_ntz) of an instant.
+
+    Counted from the epoch, so no local time is involved that the session
+    zone may skip or repeat.
+    """
+    seconds = (F.unix_micros(col_of(ts)).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def utc_iso_text(ts: Column | str) -> Column:
     """'YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00' of an instant, in UTC."""
-    w = utc_wallclock(ts)
-    base = F.date_format(w, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(w, "SSSSSS")
-    body = F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
-    return F.concat(body, F.lit("+00:00"))
+    return F.concat(F.translate(wallclock_text(utc_wallclock(ts)), " ", "T"), F.lit("+00:00"))
 
 
 def utc_date_text(ts: Column | str) -> Column:
-    return F.date_format(utc_wallclock(ts), "yyyy-MM-dd")
+    return F.substring(utc_wallclock(ts).cast("string"), 1, 10)
 
 
 def utc_hour_text(ts: Column | str) -> Column:
-    return F.date_format(utc_wallclock(ts), "HH")
+    return F.substring(utc_wallclock(ts).cast("string"), 12, 2)
 
 
 def parse_time_text(text: Column | str) -> Column:

@@ -242,8 +242,8 @@ def event_outcomes(fielded: DataFrame, order_cols: list[str]) -> DataFrame:
     return judged.unionByName(rejected)
 
 
-def clean_events(outcomes: DataFrame) -> DataFrame:
-    """Kept events projected to the Silver/Gold price columns."""
+def clean_events(outcomes: DataFrame, *more: str) -> DataFrame:
+    """Kept events projected to the Silver/Gold price columns, and `more` columns of the outcomes."""
     return outcomes.filter(F.col("outcome") == "kept").select(
         "event_key",
         "component_id",
@@ -256,6 +256,7 @@ def clean_events(outcomes: DataFrame) -> DataFrame:
         "customer",
         "event_timestamp",
         "received_at",
+        *more,
     )
 
 
@@ -274,7 +275,7 @@ def resolve_events(landed: DataFrame) -> DataFrame:
     optimizer from pushing later filters back into the field expressions.
     """
     fielded = with_event_fields(landed).select(*landed.columns, *FIELDED_COLUMNS)
-    return materialize(fielded, "resolved-events")
+    return materialize(fielded)
 
 
 def bronze_outcomes(bronze: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from quarry.functions.text import utc_date_text, utc_hour_text
 # alone leaves exactly this as the second element.
 _END_MARK = '"§end-of-request-body§"'
 _END_VALUE = "§end-of-request-body§"
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# possessive repeats (*+, ++) run as a loop, so strings may have any length
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 REQUEST_REASONS = ["invalid_json", "unsupported_type"]
 

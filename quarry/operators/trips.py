@@ -203,13 +203,13 @@ def trip_copies(raw: DataFrame) -> DataFrame:
 
     copies = valid rows with the key, kept_src_row = the lowest src_row, and
     differing = whether the copies differ in any raw column other than
-    src_row. Each row's raw values are rendered as JSON (null-safe, NaN
-    written as "NaN") and hashed; copies differ when the smallest and
-    largest hash of the key differ. The hash keeps the aggregate on
+    src_row. Each row's raw values are hashed, together with which of them are
+    null; copies differ when the smallest and largest hash of the key differ. The hash keeps the aggregate on
     fixed-width buffers, so it runs as a partial (map-side) hash aggregate.
     """
     checked = with_trip_checks(raw).filter(F.col("reason").isNull())
-    tuple_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in RAW_TRIP_COLUMNS])))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in RAW_TRIP_COLUMNS])
+    tuple_hash = F.xxhash64(nulls, *RAW_TRIP_COLUMNS)
     grouped = checked.groupBy("period", "trip_key").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("src_row").alias("kept_src_row"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import numbered
 from quarry.sources.tables import run_log
 
 SUCCESS, ERROR = "SUCCESS", "ERROR"
@@ -13,8 +14,8 @@ SUCCESS, ERROR = "SUCCESS", "ERROR"
 def run_history(ledger: DataFrame) -> DataFrame:
     """Every run, newest first (ties to the lower run_id), without the detail text."""
     order = [F.desc("run_ts"), F.asc("run_id")]
-    return ledger.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    return numbered(ledger, order, "rank").select(
+        F.col("rank").cast("int").alias("rank"),
         "run_id", "process", "kind", "run_ts", "status",
         "rows_read", "rows_loaded", "rows_rejected", "rows_duplicate",
     )

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import utc_date_text
 from quarry.operators.events import bronze_outcomes, clean_events
+from quarry.operators.ranking import numbered
 from quarry.sources.lake import materialize
 from quarry.sources.tables import bronze_events, price_facts
 
@@ -63,14 +65,14 @@ def price_event_count(facts: DataFrame) -> DataFrame:
 
 def _ranked_totals(facts: DataFrame, value: str, out: str, cast: str) -> DataFrame:
     """Sum of `value` per label (0 when all null), ranked; empty when no row has a value."""
-    has_any = facts.agg(F.count(value) > 0).scalar()
-    totals = facts.groupBy(label().alias("label")).agg(
-        F.coalesce(F.sum(value), F.lit(0)).cast(cast).alias(out)
-    )
-    order = [F.desc(out), F.asc("label")]
-    return totals.filter(has_any).select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "label", out
+    totals = materialize(
+        facts.groupBy(label().alias("label")).agg(
+            F.coalesce(F.sum(value), F.lit(0)).cast(cast).alias(out), F.count(value).alias("n_values")
+        )
     )
+    some = totals.agg(F.max("n_values") > 0).scalar()
+    ranked = numbered(totals.filter(some), [F.desc(out), F.asc("label")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "label", out)
 
 
 def revenue_by_product(facts: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def latest_price_by_product(facts: DataFrame) -> DataFrame:
 
 
 def daily_price_summary(facts: DataFrame) -> DataFrame:
-    day = F.to_date(F.to_utc_timestamp("event_timestamp", F.current_timezone())).alias("day")
+    day = F.to_date(utc_date_text("event_timestamp")).alias("day")
     close = F.max(F.struct("event_timestamp", "event_key", "price"))
     return facts.groupBy(label().alias("label"), day).agg(
         F.count(F.lit(1)).alias("events"),
@@ -162,38 +164,13 @@ def distinct_customers_by_product(facts: DataFrame, rsd: float = 0.02) -> DataFr
 
 
 def price_series(facts: DataFrame) -> DataFrame:
-    """Every fact row with its position in (event_timestamp, event_key) order.
-
-    The global position is computed without a single-partition window: rows
-    are range-partitioned and sorted, each partition numbers its rows, and
-    a per-partition offset (one row per partition, broadcast) is added.
-    """
-    spark = facts.sparkSession
+    """Every fact row with its position in (event_timestamp, event_key) order."""
     cols = [
         "event_key", "component_id", "component_name", "price", "quantity", "amount",
         "payment_method", "customer", "event_timestamp",
     ]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        facts.select(*cols)
-        .repartitionByRange(parts, "event_timestamp", "event_key")
-        .sortWithinPartitions("event_timestamp", "event_key")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-    )
-    staged = materialize(ordered, "price-series")
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    numbered = staged.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (F.col("_offset") + F.col("_local") + 1).alias("seq"),
-        "event_key",
-        label().alias("label"),
-        *cols[1:],
-    )
+    rows = numbered(facts.select(*cols), [F.col("event_timestamp"), F.col("event_key")], "seq")
+    return rows.select("seq", "event_key", label().alias("label"), *cols[1:])
 
 
 def price_changes(facts: DataFrame) -> DataFrame:
@@ -204,12 +181,14 @@ def price_changes(facts: DataFrame) -> DataFrame:
     of a bucket takes its predecessor from the last row of the label's
     previous non-empty bucket, found on the much smaller per-bucket table.
     """
-    priced = facts.filter(F.col("price").isNotNull()).select(
-        label().alias("label"),
-        F.date_trunc("hour", "event_timestamp").alias("_bucket"),
-        "event_timestamp",
-        "event_key",
-        "price",
+    priced = materialize(
+        facts.filter(F.col("price").isNotNull()).select(
+            label().alias("label"),
+            F.date_trunc("hour", "event_timestamp").alias("_bucket"),
+            "event_timestamp",
+            "event_key",
+            "price",
+        )
     )
     in_bucket = Window.partitionBy("label", "_bucket").orderBy("event_timestamp", "event_key")
     with_prev = priced.withColumn("prev_price", F.lag("price").over(in_bucket)).withColumn(

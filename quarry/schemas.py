@@ -33,6 +33,8 @@ TRIP_FACT = StructType(
     ]
 )
 
+SILVER_TRIP = StructType([field for field in TRIP_FACT.fields if field.name != "load_ts"])
+
 PRICE_FACT = StructType(
     [
         StructField("event_key", StringType(), False),

@@ -1,10 +1,9 @@
 """Where intermediate and curated tables are written.
 
 Jobs write into folders they are given. Intermediate results that several
-branches of a plan reuse are written once as Parquet under the shared
-checkpoint folder the cluster names in `spark.checkpoint.dir`, then read
-back: this cuts the lineage (a lost executor recomputes nothing upstream)
-and gives the optimizer a plain Parquet scan to prune and filter.
+branches of a plan reuse are computed once, into the shared checkpoint folder
+the cluster names in `spark.checkpoint.dir`. This cuts the lineage: a lost
+executor recomputes nothing upstream.
 """
 
 from __future__ import annotations
@@ -32,12 +31,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` once as Parquet under the checkpoint root and read it back."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once, into the shared checkpoint folder, and go on from there.
+
+    Spark deletes the files when the result is no longer used, provided that
+    spark.cleaner.referenceTracking.cleanCheckpoints is on.
+    """
+    return df.checkpoint()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,18 +104,12 @@ class Lake:
 
 
 def only_partitions_of(existing: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
-    """Restrict a partitioned table to the partition values present in a batch.
+    """Restrict a partitioned table to the partitions between a batch's lowest and highest value.
 
     Used before insert-if-absent anti-joins: dynamic partition pruning does
-    not prune the right side of a left-anti join, so the batch's distinct
-    partition values (a handful of dates or hours) are collected and applied
-    as a static filter, which prunes the scan to those folders.
+    not prune the right side of a left-anti join. Only the two values of the
+    first partition column pass through the driver, whatever the batch holds.
     """
-    values = [tuple(r) for r in batch.select(*columns).distinct().collect()]
-    if not values:
-        return existing.limit(0)
-    if len(columns) == 1:
-        return existing.filter(F.col(columns[0]).isin([v[0] for v in values]))
-    first = sorted({v[0] for v in values})
-    cond = F.struct(*[F.col(c) for c in columns]).isin([F.struct(*[F.lit(x) for x in v]) for v in values])
-    return existing.filter(F.col(columns[0]).isin(first)).filter(cond)
+    first = columns[0]
+    low, high = batch.agg(F.min(first), F.max(first)).first()
+    return existing.limit(0) if low is None else existing.filter(F.col(first).between(low, high))

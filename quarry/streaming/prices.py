@@ -2,7 +2,8 @@
 
 `start_price_stream` lands each micro-batch of raw requests and loads its
 events like the catch-up job does (quarantine, Silver partition, insert-if-
-absent Gold append, one ledger row `streaming_api_<stamp>` per non-empty
+absent Gold append, in which an earlier arrival takes the place of a later
+copy, one ledger row `streaming_api_<stamp>` per non-empty
 micro-batch). The first event per key is chosen by (arrival, request_id,
 pos); late events (event time long before arrival) are accepted like any
 other. A micro-batch that fails logs an ERROR row and is retried from the
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.text import utc_date_text, utc_hour_text, utc_iso_text
 from quarry.operators import requests as rq
 from quarry.operators.events import landed_from_bronze
+from quarry.operators.ranking import numbered
 from quarry.plans.event_jobs import BRONZE_EVENT_SCHEMA, BatchLoad, read_price_facts
 from quarry.plans.price_reports import label
 from quarry.schemas import BRONZE_LANDED
@@ -109,11 +111,15 @@ def sales_by_label(rows: DataFrame) -> DataFrame:
 
 def _replace(df: DataFrame, path: str) -> None:
     """Replace a small state table: stage the new version, then overwrite."""
-    materialize(df, "label-state").write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)
 
 
-def update_label_state(lake: Lake, appended: DataFrame) -> None:
-    """Merge a batch's appended fact rows into the per-label latest-price and sales tables."""
+def update_label_state(lake: Lake, appended: DataFrame, run_id: str = "") -> None:
+    """Merge a batch's appended fact rows into the per-label latest-price and sales tables.
+
+    The sales table names the run it was last brought up to date by, so a run
+    that is tried again is not added twice.
+    """
     spark = appended.sparkSession
     latest_new = latest_by_label(appended)
     sales_new = sales_by_label(appended)
@@ -128,12 +134,14 @@ def update_label_state(lake: Lake, appended: DataFrame) -> None:
     _replace(merged, latest_price_path(lake))
     if path_exists(spark, label_totals_path(lake)):
         old = spark.read.parquet(label_totals_path(lake))
-        sales = old.unionByName(sales_new).groupBy("label").agg(
+        if run_id and not old.filter(F.col("run_id") == run_id).isEmpty():
+            return
+        sales = old.drop("run_id").unionByName(sales_new).groupBy("label").agg(
             F.sum("amount").alias("amount"), F.sum("amount_rows").alias("amount_rows")
         )
     else:
         sales = sales_new
-    _replace(sales, label_totals_path(lake))
+    _replace(sales.withColumn("run_id", F.lit(run_id)), label_totals_path(lake))
 
 
 def seed_label_state(spark: SparkSession, lake: Lake) -> None:
@@ -145,7 +153,7 @@ def start_price_state_stream(
     spark: SparkSession, lake: Lake, *, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     checkpoint = lake.checkpoint("price-state-stream")
-    load = BatchLoad(lake, "streaming_batch", checkpoint, on_appended=lambda rows, _: update_label_state(lake, rows))
+    load = BatchLoad(lake, "streaming_batch", checkpoint, on_appended=lambda rows, run_id: update_label_state(lake, rows, run_id))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -167,11 +175,7 @@ def latest_prices(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def revenue_ranking(spark: SparkSession, lake: Lake) -> DataFrame:
     """Running sales per label, ranked; empty when no fact row has an amount."""
-    from pyspark.sql import Window
-
     totals = spark.read.parquet(label_totals_path(lake))
-    has_any = totals.agg(F.sum("amount_rows") > 0).scalar()
-    order = [F.desc("amount"), F.asc("label")]
-    return totals.filter(has_any).select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "label", "amount"
-    )
+    some = totals.agg(F.sum("amount_rows") > 0).scalar()
+    ranked = numbered(totals.filter(some), [F.desc("amount"), F.asc("label")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "label", "amount")

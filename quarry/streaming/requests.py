@@ -32,7 +32,7 @@ REQUEST_SCHEMA = StructType(
 
 def _not_landed_yet(spark: SparkSession, requests: DataFrame, lake: Lake) -> DataFrame:
     keyed = requests.withColumn("dt", utc_date_text("received_at")).withColumn("hour", utc_hour_text("received_at"))
-    keyed = materialize(keyed, "incoming-requests")
+    keyed = materialize(keyed)
     seen = []
     if path_exists(spark, lake.bronze_events):
         bronze = spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events)
@@ -50,7 +50,7 @@ def land_requests(batch: DataFrame, lake: Lake) -> DataFrame:
     spark = batch.sparkSession
     rq.allow_repeated_keys(spark)
     fresh = _not_landed_yet(spark, rq.distinct_requests(batch), lake)
-    parsed = materialize(rq.with_parsed_body(fresh), "parsed-requests")
+    parsed = materialize(rq.with_parsed_body(fresh))
     events = rq.landed_events(parsed)
     events.write.mode("append").partitionBy("dt", "hour").parquet(lake.bronze_events)
     rq.request_rejects(parsed).write.mode("append").partitionBy("dt", "hour").parquet(lake.request_quarantine)

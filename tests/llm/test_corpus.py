@@ -229,7 +229,7 @@ def test_personal_data(spark, nothing):
     # all made up: reserved domains, test card numbers and fictional phone numbers
     samples = ["ann.lee@mail.example.com", "10.0.0.7", "4111 1111 1111 1111", "+1 (201) 555-0123"]
     rows = [(i, f"{prose(i, 6)} x {samples[i % 4]} x {prose(-i, 6)}") for i in range(60)]
-    rows += [(60, None), (61, "a@b.c.@x.y 300.1.1.1 1.2.3.4.5.6.7.8"), (62, "write to bob (at) mail.example.com today"), (63, "9" * 50_000)]
+    rows += [(60, None), (61, "a@b.c.@x.y 300.1.1.1 1.2.3.4.5.6.7.8"), (62, "write to kim.roe (at) mail.example.com today"), (63, "9" * 50_000)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = table.withColumn("p", personal_data(F.col("text"), fit_spans(table), table))
     got = {r.doc_id: r for r in found.select("*", mask(F.col("text"), F.col("p.spans")).alias("masked")).collect()}
