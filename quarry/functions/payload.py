@@ -133,7 +133,9 @@ class Field:
         '7.0'), read from the raw payload text.
         """
         k, v = self.k, self.v
-        raw = F.coalesce(F.call_function("get_json_object", payload, F.concat(F.lit("$."), self.name)), F.to_json(v))
+        entries = F.map_entries(F.from_json(payload, "map<string, string>", JSON_OPTIONS))
+        raw = F.element_at(F.filter(entries, lambda entry: entry["key"] == self.name), -1)["value"]
+        raw = F.coalesce(raw, F.to_json(v))
         return (
             F.when(k.isin("missing", "null"), F.lit(None).cast("string"))
             .when(k == "string", string_value(v))
