@@ -92,6 +92,22 @@ def route_fares(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame
     )
 
 
+def zone_hour_availability(trips: DataFrame) -> DataFrame:
+    """Taxis freed by dropoffs against taxis taken by pickups, per zone and hour of day."""
+    taken = F.struct(
+        F.col("pu_location_id").alias("zone"), F.hour("pickup_datetime").alias("hour"), F.lit(1).alias("pickup")
+    )
+    freed = F.struct(
+        F.col("do_location_id").alias("zone"), F.hour("dropoff_datetime").alias("hour"), F.lit(0).alias("pickup")
+    )
+    pickups, dropoffs = F.sum("pickup"), F.sum(1 - F.col("pickup"))
+    return (
+        trips.select(F.inline(F.array(taken, freed)))
+        .groupBy("zone", "hour")
+        .agg(pickups.alias("pickups"), dropoffs.alias("dropoffs"), (dropoffs - pickups).alias("net"))
+    )
+
+
 def route_label(pu: str = "pu_location_id", do: str = "do_location_id"):
     """'<pu> → <do>'."""
     return F.concat_ws(" → ", F.col(pu).cast("string"), F.col(do).cast("string"))
@@ -337,3 +353,7 @@ def trip_duplicate_keys_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     from quarry.operators.trips import trip_copies
 
     return trip_copies(trip_records(spark, tables_dir))
+
+
+def zone_hour_availability_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_hour_availability(silver_trips_from_tables(spark, tables_dir))

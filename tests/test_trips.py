@@ -112,3 +112,14 @@ def test_result_does_not_depend_on_partitioning(spark, tables_small):
     a = silver_trips(raw).select("trip_key").collect()
     b = silver_trips(raw.repartition(7)).select("trip_key").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_availability_counts_each_trip_at_both_ends(spark):
+    from quarry.plans.trip_reports import zone_hour_availability
+
+    trips = spark.sql(
+        "SELECT * FROM VALUES (1, 2, TIMESTAMP_NTZ'2024-01-01 23:50:00', TIMESTAMP_NTZ'2024-01-02 00:10:00'), "
+        "(1, 1, TIMESTAMP_NTZ'2024-01-01 23:00:00', TIMESTAMP_NTZ'2024-01-01 23:05:00') "
+        "AS t(pu_location_id, do_location_id, pickup_datetime, dropoff_datetime)"
+    )
+    assert {tuple(r) for r in zone_hour_availability(trips).collect()} == {(1, 23, 2, 1, -1), (2, 0, 0, 1, 1)}
