@@ -9,12 +9,14 @@ more of their union. The join loses no link and never compares all pairs:
    documents quote brings only documents together that consist of it.
 3. Each document is compared with the smallest one it shares a shingle with,
    which joins most groups of copies at the cost of one comparison each.
-4. What shares a shingle but is not connected yet meets in tiles, ordered by
-   size: first each document in a few tiles, to pick its likeliest partner,
-   which joins the rest of large groups; then all that is still unconnected,
-   in all its tiles. Documents of fitting size are compared by hashed bitmaps: the bits
-   that differ bound the overlap from above, and only pairs that may still
-   reach the threshold have their sorted sets intersected.
+4. What shares a shingle but is not connected yet meets in tiles, once where several
+   shingles bring the same documents together: first each document in a few tiles, to
+   pick its likeliest partner, which joins the rest of large groups; then all that is
+   still unconnected, in all its tiles. Tiles are ordered by size, and documents of
+   fitting size are compared by hashed bitmaps: the bits that differ bound the overlap
+   from above.
+5. Pairs that pass are compared again by bitmaps that grow with the set, a thirtieth of
+   its size. Only those that may still reach the threshold have their sets intersected.
 """
 
 from __future__ import annotations
@@ -39,7 +41,9 @@ THRESHOLD = 75
 COMMON_IN = 3
 READ_TOGETHER = 3_000_000
 MAX_COMMON = 1_000_000
+#: Size of the bitmaps in tiles; long bitmaps have at least LONG_BITMAP_BITS per shingle.
 BITMAP_BITS = 1024
+LONG_BITMAP_BITS = 2
 TILE_ROWS = 4096
 #: Times that documents pick one partner before all pairs left are compared, and in how many tiles they do.
 PICKING_ROUNDS = 2
@@ -48,7 +52,7 @@ FILTER_BITS = 1 << 24
 
 _DESCRIBED = pa.schema([
     ("id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()), ("bitmap", pa.binary()),
-    ("common", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+    ("long_bitmap", pa.binary()), ("common", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
 ])
 _TILE_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -68,10 +72,16 @@ def shingle_sets(texts: Texts, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     return sets
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    """Bits that tell whether an odd number of shingles fell on each place."""
-    odd = np.bincount((shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS) & 1
-    return np.packbits(odd.astype(bool)).tobytes()
+def _long_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles fell on each place; their number is a power of two."""
+    bits = max(BITMAP_BITS, 1 << (LONG_BITMAP_BITS * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same shingles have at a smaller size, in 64-bit words."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, words), axis=0)
 
 
 def _common(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +101,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def common() -> pa.RecordBatch:
         shingles, counts = _common(together)
         return pa.RecordBatch.from_pydict(
-            {"id": [None], "n": [0], "digest": [None], "bitmap": [None], "common": [shingles.view(np.int64)], "counts": [counts]},
+            {
+                "id": [None], "n": [0], "digest": [None], "bitmap": [None], "long_bitmap": [None],
+                "common": [shingles.view(np.int64)], "counts": [counts],
+            },
             _DESCRIBED,
         )
 
@@ -101,10 +114,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(texts)
             ids = batch["id"][at:at + len(sets)]
             at += len(sets)
+            bitmaps = [_long_bitmap(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array(map(_bitmap, sets), pa.binary()),
+                pa.array([_folded(b, BITMAP_BITS // 64).tobytes() for b in bitmaps], pa.binary()),
+                pa.array([b.tobytes() for b in bitmaps], pa.binary()),
                 pa.nulls(len(sets), pa.list_(pa.int64())), pa.nulls(len(sets), pa.list_(pa.int64())),
             ], schema=_DESCRIBED)
             together += sets
@@ -209,9 +224,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, threshold: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(linked(F.col("set_a"), F.col("set_b"))).select("a", "b")
 
 
-def _most_similar(n: np.ndarray, other: np.ndarray, bitmap: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The highest percentage of overlap that sets of these sizes can have, given the bits in which they differ."""
-    apart = np.bitwise_count(bitmap ^ others).sum(axis=-1, dtype=np.int64)
+def _most_similar(n: np.ndarray, other: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """The highest percentage of overlap that sets of these sizes can have, given in how many bits they differ."""
     most = np.minimum((n + other - apart) // 2, np.minimum(n, other))
     return 100 * most / (n + other - most)
 
@@ -220,15 +234,23 @@ def _bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
+def _bits_apart(left: pa.Scalar, right: pa.Scalar) -> int:
+    """In how many bits two long bitmaps differ, at the size of the shorter one."""
+    a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+    words = min(len(a), len(b))
+    return int(np.bitwise_count(_folded(a, words) ^ _folded(b, words)).sum(dtype=np.int64))
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Those of the pairs (a, b) that may be linked by size and bitmap."""
+    """Those of the pairs (a, b) that may be linked by size and long bitmap."""
 
     @F.arrow_udf("boolean")
     def may_link(n: pa.Array, other: pa.Array, bitmap: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(_most_similar(n.to_numpy(), other.to_numpy(), _bitmaps(bitmap), _bitmaps(others)) >= threshold)
+        apart = np.fromiter(map(_bits_apart, bitmap, others), np.int64, len(n))
+        return pa.array(_most_similar(n.to_numpy(), other.to_numpy(), apart) >= threshold)
 
-    left, right = (sets.select(F.col("id").alias(x), F.struct("n", "bitmap").alias(f"set_{x}")) for x in "ab")
-    fits = may_link("set_a.n", "set_b.n", "set_a.bitmap", "set_b.bitmap")
+    left, right = (sets.select(F.col("id").alias(x), F.struct("n", "long_bitmap").alias(f"set_{x}")) for x in "ab")
+    fits = may_link("set_a.n", "set_b.n", "set_a.long_bitmap", "set_b.long_bitmap")
     return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b")
 
 
@@ -247,11 +269,30 @@ def _tile_pairs(
             fits &= block[other] != block[i]
         at = np.flatnonzero(fits) + i + 1
         if len(at):
-            similar = _most_similar(n[i], n[at], bitmap[i], bitmap[at])
+            similar = _most_similar(n[i], n[at], np.bitwise_count(bitmap[i] ^ bitmap[at]).sum(axis=-1, dtype=np.int64))
             at = at[similar >= (max(threshold, similar.max()) if pick else threshold)][:1 if pick else None]
             yield np.full(len(at), ids[i]), ids[at]
 
 
+def _clusters(links: DataFrame, folder: str) -> DataFrame:
+    return components(links, folder).withColumnRenamed("component", "cluster")
+
+
+def _open_meetings(keys: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The rows (key, id) of keys whose documents are not all connected; of keys with the same documents, one.
+
+    Equal sets of documents are told by their size and 128 bits of hashes. `keys` must be free of repeated rows.
+    """
+    documents = [F.count("*").alias("rows"), *(F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"hash_{i}") for i in range(2))]
+    chosen = (
+        keys.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+        .groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), *documents)
+        .where("low < high")
+        .groupBy("rows", "hash_0", "hash_1").agg(F.min("key").alias("key"))
+    )
+    return keys.join(chosen.select("key"), "key", "left_semi")
+
+
 def _unconnected_pairs(
     keys: DataFrame, sets: DataFrame, clusters: DataFrame, threshold: int, pick: bool = False
 ) -> DataFrame:
@@ -325,7 +366,8 @@ def near_duplicates(
 
         described = staged(
             texts.mapInArrow(
-                _describe, "id bigint, n bigint, digest binary, bitmap binary, common array<bigint>, counts array<bigint>"
+                _describe, "id bigint, n bigint, digest binary, bitmap binary, long_bitmap binary, "
+                "common array<bigint>, counts array<bigint>",
             ), "described",
         )
         common = (
@@ -343,10 +385,12 @@ def near_duplicates(
         )
         class_of = members.select("id", "class_id")
 
-        keys = _keys(texts, order, threshold)
+        # both uses below read the same shuffle, as their plans are equal up to here
+        keys = _keys(texts, order, threshold).where("key IS NOT NULL AND id IS NOT NULL").repartition("key")
         met = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
         keys = staged(
-            keys.join(met.select("key", "low"), "key").join(class_of, "id").select("key", F.col("class_id").alias("id"), "low"),
+            keys.join(met.select("key", "low"), "key").join(class_of, "id")
+            .select("key", F.col("class_id").alias("id"), "low").distinct(),
             "keys",
         )
         nearest = (
@@ -356,11 +400,13 @@ def near_duplicates(
             .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
         )
         links = staged(_verified(staged(_possible(nearest, sets, threshold), "nearest"), texts, threshold), "links")
-        meeting = staged(keys.select("key", "id").distinct(), "meeting")
+        clusters = _clusters(links, f"{folder}/clusters")
+        meeting = staged(_open_meetings(keys.select("key", "id"), clusters), "meeting")
         for turn in range(PICKING_ROUNDS + 1):
-            clusters = components(links, f"{folder}/clusters-{turn}").withColumnRenamed("component", "cluster")
+            if turn:
+                clusters = _clusters(links, f"{folder}/clusters-{turn}")
             pairs = _unconnected_pairs(meeting, sets, clusters, threshold, pick=turn < PICKING_ROUNDS)
-            more = _verified(staged(pairs, f"pairs-{turn}"), texts, threshold)
+            more = _verified(staged(_possible(pairs, sets, threshold), f"pairs-{turn}"), texts, threshold)
             links = staged(links.unionByName(more), f"links-{turn}")
         connected = components(links, f"{folder}/components")
         found = members.join(connected.withColumnRenamed("id", "class_id"), "class_id", "left")
