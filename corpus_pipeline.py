@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.contamination import contaminated, find_benchmark_text
 from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
@@ -28,6 +29,7 @@ from quarry.sources.lake import new_work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    bound_batches(spark)
     return docs.where(quality(F.col("text"))["kept"])
 
 

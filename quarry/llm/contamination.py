@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.words import ALPHANUMERIC, Texts, Words, find_words, hash_words, text_slices
 
 WINDOW = 13
@@ -227,6 +228,7 @@ def find_benchmark_text(
     items hit, sorted as text. Null and empty texts have no words, items
     without words are never hit, and an item without an id is reported as ''.
     """
+    bound_batches(documents.sparkSession)
     parts = []
     for block in _blocks(items, item_id, item_text, block_bytes):
         automaton = documents.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))

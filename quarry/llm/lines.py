@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
+
 MIN_LINE_CHARS = 40
 MIN_DOCUMENTS = 5
 
@@ -37,6 +39,7 @@ def dedup_lines(
     stays only in the document with the largest id, there with all its
     repeats. Null and empty texts are one empty line. Ids must be unique.
     """
+    bound_batches(documents.sparkSession)
 
     @F.arrow_udf("array<binary>")
     def line_keys(texts: pa.Array) -> pa.Array:

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.components import components
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.words import NOT_SPACE, Texts, find_words, hash_windows, hash_words, text_slices
@@ -357,6 +358,7 @@ def near_duplicates(
     Ids must be unique and not null.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     with passing_folder(spark, "near-duplicates") as folder:
 

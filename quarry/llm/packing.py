@@ -16,12 +16,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.tokens import TextEncoder
 
 SEQUENCE_TOKENS = 1024
 #: Tokens read ahead by a task; within them the longest pieces are placed first.
 GROUP_TOKENS = 4 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 PACKED = pa.schema([
     ("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -106,6 +107,7 @@ def pack_documents(
                     group, held = [], 0
         yield from _pack(group, opened)
 
+    bound_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(
         pack,

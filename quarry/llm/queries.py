@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.contamination import contaminated, find_benchmark_text, words_hit
 from quarry.llm.language import fit_languages, language
 from quarry.llm.licenses import find_licenses
@@ -28,6 +29,7 @@ LANGUAGE_PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

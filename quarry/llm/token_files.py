@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import bound_batches
 from quarry.llm.shared_files import open_store, own_file
 from quarry.llm.tokens import TextEncoder
 
@@ -139,6 +140,7 @@ def write_token_files(
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "first_id": [first_id], "n_tokens": [writer.ends[-1]]})
 
+    bound_batches(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     return (
         rows.repartitionByRange("id").sortWithinPartitions("id")
