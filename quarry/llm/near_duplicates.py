@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
@@ -182,8 +182,8 @@ def _keys(documents: DataFrame, order: RareFirst, threshold: int) -> DataFrame:
     return documents.mapInArrow(keys, "key bigint, id bigint")
 
 
-def _maybe_among(ids: DataFrame) -> Callable[[Column], Column]:
-    """A function of an id column that is true for all of `ids` and few others, from a bitmap of fixed size."""
+def _maybe_among(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of hashed ids that is true for all of `ids` and few others, from a bitmap of fixed size."""
     place = F.xxhash64("id").bitwiseAND(F.lit(FILTER_BITS - 1))
     words = (
         ids.select(place.alias("place"))
@@ -195,21 +195,35 @@ def _maybe_among(ids: DataFrame) -> Callable[[Column], Column]:
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = ids.sparkSession.sparkContext.broadcast(bits)
 
-    @F.arrow_udf("boolean")
-    def listed(hashes: pa.Array) -> pa.Array:
-        place = hashes.to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
-        return pa.array((shared.value[place >> 5] >> (place & 31)) & 1 == 1)
+    def listed(hashes: np.ndarray) -> np.ndarray:
+        place = hashes & (FILTER_BITS - 1)
+        return (shared.value[place >> 5] >> (place & 31)) & 1 == 1
+
+    return listed
 
-    return lambda column: listed(F.xxhash64(column))
+
+def _whole_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents with these ids, and of few others.
+
+    Choosing and hashing are one step, as each step in Python takes a process of its own per task.
+    """
+    listed = _maybe_among(ids)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, at = batch.filter(pa.array(listed(batch["hash"].to_numpy()))), 0
+            for texts in text_slices(chosen["text"]):
+                sets = pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
+                yield pa.RecordBatch.from_arrays([chosen["id"][at:at + len(sets)], sets], names=["id", "shingles"])
+                at += len(sets)
+
+    rows = documents.select("id", F.xxhash64("id").alias("hash"), "text")
+    return rows.mapInArrow(hashed, "id bigint, shingles binary")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets overlap enough, by intersection of the whole sets."""
 
-    @F.arrow_udf("binary")
-    def whole_set(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in text_slices(texts) for s in shingle_sets(part)], pa.binary())
-
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
@@ -220,7 +234,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, threshold: int) -> DataFra
         return pa.array(found, pa.bool_())
 
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    sets = documents.where(_maybe_among(ids)(F.col("id"))).select("id", whole_set(F.col("text")).alias("shingles"))
+    sets = _whole_sets(ids, documents)
     left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return pairs.join(left, "a").join(right, "b").where(linked(F.col("set_a"), F.col("set_b"))).select("a", "b")
 
