@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
 from quarry.llm.components import components
-from quarry.llm.shared_files import passing_folder
+from quarry.llm.shared_files import passing_folder, short_lived_shuffles
 from quarry.llm.words import NOT_SPACE, Texts, find_words, hash_windows, hash_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -374,7 +374,7 @@ def near_duplicates(
     spark = documents.sparkSession
     bound_batches(spark)
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    with passing_folder(spark, "near-duplicates") as folder:
+    with passing_folder(spark, "near-duplicates") as folder, short_lived_shuffles(spark):
 
         def staged(rows: DataFrame, name: str) -> DataFrame:
             rows.write.parquet(f"{folder}/{name}")

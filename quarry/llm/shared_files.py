@@ -36,3 +36,19 @@ def passing_folder(spark: SparkSession, purpose: str):
         yield folder
     finally:
         store.delete_dir(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession):
+    """Within it, the shuffle files of each query are deleted when the query ends.
+
+    By default they stay until the driver's memory is next cleaned, so a job of
+    many steps would hold the files of them all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
