@@ -21,7 +21,7 @@ from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import quality
-from quarry.llm.queries import PACKING_END, PACKING_TOKENIZER
+from quarry.llm.queries import PACKING_END, PACKING_TOKENIZER, bands_of_good_documents
 from quarry.llm.shared_files import open_store
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.lake import new_work_dir
@@ -30,7 +30,7 @@ from quarry.sources.lake import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     bound_batches(spark)
-    return docs.where(quality(F.col("text"))["kept"])
+    return docs.where(quality(F.col("text"), bands_of_good_documents(spark, docs, tables_dir))["kept"])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

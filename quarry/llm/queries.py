@@ -17,7 +17,7 @@ from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.personal_data import KINDS, fit_spans, personal_data
-from quarry.llm.quality import quality
+from quarry.llm.quality import Band, fit_bands, quality
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.tokens import tokenizer_file
@@ -33,10 +33,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def bands_of_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> list[Band]:
+    """Compression bands learned from documents that the table of labels marks as good."""
+    return fit_bands(documents, _table(spark, tables_dir, "labels").where("quality = 1"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, compression ratios and the quality verdict of every document."""
     documents = _table(spark, tables_dir, "documents")
-    return documents.select("doc_id", quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+    bands = bands_of_good_documents(spark, documents, tables_dir)
+    return documents.select("doc_id", quality(F.col("text"), bands).alias("q")).select("doc_id", "q.*")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import OpenSequences, pack_documents
 from quarry.llm.personal_data import fit_spans, mask, personal_data
-from quarry.llm.quality import quality
+from quarry.llm.quality import fit_bands, quality
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from quarry.llm.tokens import TextEncoder, tokenizer_file
@@ -80,6 +80,17 @@ def test_quality_bands_reject_repetition_and_noise(spark):
     assert [r[0] for r in rows.select(quality(F.col("text"))["kept"]).collect()] == [True, False, False]
 
 
+def test_learned_bands_reject_random_letters_and_keep_other_good_texts(spark):
+    good = [(i, prose(i, 300 + 5 * i)) for i in range(160)]
+    draw = random.Random(2)
+    # random letters and hex digits, made up for the test
+    junk = [" ".join("".join(draw.choices(letters, k=9)) for _ in range(500)) for letters in ("abcdefghijklmnopqrstuvwxyz", "0123456789abcdef")]
+    rows = spark.createDataFrame([*good, (160, junk[0]), (161, junk[1]), (162, None)], "doc_id bigint, text string")
+    bands = fit_bands(rows, rows.where("doc_id < 160 and doc_id % 2 = 0 or doc_id = 162"))
+    got = dict(rows.select("doc_id", quality(F.col("text"), bands)["kept"]).collect())
+    assert [i for i in got if not got[i]] == [160, 161, 162]
+
+
 def test_shared_lines_stay_in_one_document(documents, texts, nothing):
     got = {r.doc_id: r.lines for r in dedup_lines(documents).collect()}
     key = lambda line: lower(line.strip(" \t\n\v\f\r"))
