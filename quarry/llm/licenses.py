@@ -1,14 +1,17 @@
 """License scan: passages compared with license texts by Dice coefficient over word bigrams.
 
-Passages are the lines of a document and its blocks between blank lines. Two
-sets of a and b bigrams can reach a Dice coefficient of t only if a lies
+Passages are the lines of a document, its blocks between blank lines, and runs
+of neighbouring blocks, as most licenses have several paragraphs. Two sets of a and b bigrams can reach a Dice coefficient of t only if a lies
 between t/(2-t)*b and (2-t)/t*b, so each passage meets only templates of about
-its own size. All work is done by Spark's own functions; the templates are a
+its own size. A run can match a template only if the document has t/(2-t) of
+the template's bigrams, so runs are formed in few documents. All work is done by Spark's own functions; the templates are a
 constant of this module and small enough to send to every task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +81,16 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
 }
 
 
-def _bigrams(text: Column) -> Column:
-    """Distinct hashes of neighbouring lower-cased words (letters and digits)."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+_BLANK_LINE = r"\n[\t\r ]*\n"
+
+
+def _words(text: Column) -> Column:
+    """Lower-cased words (letters and digits)."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def _pairs(words: Column) -> Column:
+    """Distinct hashes of neighbouring words."""
 
     def pairs(words: Column) -> Column:
         n = F.greatest(F.size(words) - 1, F.lit(0))
@@ -90,19 +100,86 @@ def _bigrams(text: Column) -> Column:
     return F.transform(F.array(words), pairs)[0]
 
 
+def _bigrams(text: Column) -> Column:
+    return _pairs(_words(text))
+
+
+def _where(value: Column, test: Callable[[Column], Column]) -> Column:
+    """Generator of the value if it passes; a filter on it would compute it a second time."""
+    return F.explode(F.filter(F.array(value), test))
+
+
 def templates() -> list[tuple[str, str]]:
     """(license, text) of every notice and license text."""
     notices = [(key, notice.format(name)) for key, names in NOTICE_NAMES.items() for name in names for notice in NOTICES]
     return [*notices, *TEXTS.items()]
 
 
+def _apart(runs: Column) -> Column:
+    """The best of sorted runs, the best of those that do not overlap it, and so on."""
+
+    def free(chosen: Column, run: Column) -> Column:
+        return ~F.exists(chosen, lambda c: (c["n"] < run["n"] + run["blocks"]) & (run["n"] < c["n"] + c["blocks"]))
+
+    return F.aggregate(runs, F.slice(runs, 1, 0), lambda chosen, run: F.when(free(chosen, run), F.concat(chosen, F.array(run))).otherwise(chosen))
+
+
+def _matching_runs(texts: DataFrame, known: DataFrame, threshold: float, largest: int) -> DataFrame:
+    """Runs of two or more blocks of `texts` (id, text) that match a template better than what they overlap.
+
+    A run has at most as many words as a passage of the largest size has that repeats no bigram.
+    """
+    least, longest = threshold / (2 - threshold), int((2 - threshold) / threshold * largest) + 1
+    listed = known.groupBy("template", "license").agg(F.collect_list("bigram").alias("bigrams"))
+    listed = listed.agg(
+        F.collect_list(F.struct("template", "license", "bigrams")).alias("templates"),
+        F.array_distinct(F.flatten(F.collect_list("bigrams"))).alias("all_bigrams"),
+    )
+    blocks = F.filter(F.transform(F.split("text", _BLANK_LINE), _words), lambda words: F.size(words) > 0)
+    several = texts.where(F.regexp_like("text", F.lit(_BLANK_LINE))).select("id", _where(blocks, lambda b: F.size(b) > 1).alias("blocks"))
+
+    def present(held: Column) -> Column:
+        return F.filter("templates", lambda t: F.size(F.array_intersect(held, t["bigrams"])) >= least * F.size(t["bigrams"]))
+
+    held = F.array_intersect(_pairs(F.flatten("blocks")), "all_bigrams")
+    near = F.transform(F.array(held), present)[0]
+    hopeful = several.crossJoin(F.broadcast(listed)).select("id", "blocks", _where(near, lambda t: F.size(t) > 0).alias("near"))
+
+    # every block has a word, so no run has more than `longest` blocks
+    starts = F.posexplode(F.transform("blocks", lambda _, n: F.slice("blocks", n + 1, longest))).alias("n", "rest")
+    joined = F.transform(F.sequence(F.lit(1), F.size("rest")), lambda k: F.flatten(F.slice("rest", 1, k)))
+    # a single block takes part at any length, as runs have to be better than it
+    runs = F.posexplode(F.filter(joined, lambda words, k: (k == 0) | (F.size(words) <= longest))).alias("more", "words")
+
+    def best(bigrams: Column) -> Column:
+        def dice(t: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, t["bigrams"]))
+            return 2 * shared / (F.size(bigrams) + F.size(t["bigrams"]))
+
+        return F.array_max(F.transform("near", lambda t: F.struct(dice(t).alias("dice"), (-t["template"]).alias("order"), t["license"].alias("license"))))
+
+    matched = (
+        hopeful.select("id", "near", starts)
+        .select("id", "near", "n", runs)
+        .select("id", "n", "more", _where(F.transform(F.array(_pairs(F.col("words"))), best)[0], lambda b: b["dice"] >= threshold).alias("best"))
+    )
+    run = F.struct((-F.col("best.dice")).alias("order"), (F.col("more") + 1).alias("blocks"), "n", "best.license", "best.dice")
+    return (
+        matched.groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
+        .select("id", F.explode(_apart(F.col("runs"))).alias("run"))
+        .where("run.blocks > 1")
+        .select("id", F.lit("run").alias("kind"), "run.n", "run.license", "run.dice")
+    )
+
+
 def find_licenses(
     documents: DataFrame, threshold: float = THRESHOLD, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """License passages of `documents`: id, kind ('line' or 'block'), n (counted from 0), license and dice.
+    """License passages of `documents`: id, kind ('line', 'block' or 'run'), n (counted from 0), license and dice.
 
     Each passage has its best license with a Dice coefficient of at least `threshold`; ties go to
-    the first in sorted order. Null and empty texts, and passages of fewer
+    the first in sorted order. For a run, n counts the blocks with words before it; runs do not
+    overlap, and each is closer to its license than its blocks alone. Null and empty texts, and passages of fewer
     than two words, match nothing.
     """
     spark = documents.sparkSession
@@ -116,11 +193,10 @@ def find_licenses(
 
     def passages(kind: str, parts: Column) -> DataFrame:
         found = documents.select(F.col(id_column).alias("id"), F.posexplode(parts).alias("n", "text"))
-        # as a generator, which keeps the size filter from computing the bigrams a second time
-        fitting = F.filter(F.array(_bigrams(F.col("text"))), lambda b: F.size(b).between(least * smallest, most * largest))
-        return found.select("id", F.lit(kind).alias("kind"), "n", F.explode(fitting).alias("bigrams"))
+        fitting = _where(_bigrams(F.col("text")), lambda b: F.size(b).between(least * smallest, most * largest))
+        return found.select("id", F.lit(kind).alias("kind"), "n", fitting.alias("bigrams"))
 
-    blocks = F.filter(F.split(text_column, r"\n[\t\r ]*\n"), lambda block: F.contains(F.trim(block), F.lit("\n")))
+    blocks = F.filter(F.split(text_column, _BLANK_LINE), lambda block: F.contains(F.trim(block), F.lit("\n")))
     units = passages("line", F.split(text_column, "\n")).unionByName(passages("block", blocks))
     shared = (
         units.select("id", "kind", "n", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
@@ -131,10 +207,12 @@ def find_licenses(
     )
     dice = 2 * F.col("shared") / (F.col("size") + F.col("template_size"))
     best = F.max_by(F.struct("license", "dice"), F.struct("dice", -F.col("template")))
-    return (
+    single = (
         shared.withColumn("dice", dice)
         .where(F.col("dice") >= threshold)
         .groupBy("id", "kind", "n")
         .agg(best.alias("best"))
-        .select(F.col("id").alias(id_column), "kind", "n", "best.license", "best.dice")
+        .select("id", "kind", "n", "best.license", "best.dice")
     )
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return single.unionByName(_matching_runs(texts, known, threshold, largest)).withColumnRenamed("id", id_column)

@@ -236,6 +236,15 @@ def test_license_passages(spark, documents, nothing):
     assert find_licenses(documents).count() == find_licenses(nothing).count() == 0
 
 
+def test_licenses_of_several_paragraphs(spark):
+    mit = TEXTS["MIT"].replace("The above", "\nThe above").replace("THE SOFTWARE IS", "\nTHE SOFTWARE IS")
+    bsd = TEXTS["BSD-2-Clause"].replace("1. ", "\n1. ").replace("2. ", "\n2. ").replace("THIS SOFTWARE IS", "\nTHIS SOFTWARE IS")
+    gpl = TEXTS["GPL-3.0"].replace("This program is distributed", "\n \nThis program is distributed")
+    rows = [(1, f"MIT\n\nCopyright Ann Lee\n\n{mit}\n\n{prose(1, 40)}\n\n{mit}"), (2, f"{bsd}\n\n{gpl}\n\nend"), (3, f"{prose(2, 40)}\n\n{prose(3, 40)}")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).where("kind = 'run'").collect()
+    assert {(r.doc_id, r.n, r.license, r.dice) for r in found} == {(1, 2, "MIT", 1.0), (1, 6, "MIT", 1.0), (2, 0, "BSD-2-Clause", 1.0), (2, 4, "GPL-3.0", 1.0)}
+
+
 def test_personal_data(spark, nothing):
     # all made up: reserved domains, test card numbers and fictional phone numbers
     samples = ["ann.lee@mail.example.com", "10.0.0.7", "4111 1111 1111 1111", "+1 (201) 555-0123"]
