@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.contamination import contaminated, find_benchmark_text, without_hits, words_hit
 from quarry.llm.language import fit_languages, language
-from quarry.llm.licenses import TEXTS, find_licenses
+from quarry.llm.licenses import NOTICE_NAMES, TEXTS, find_licenses
 from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import OpenSequences, pack_documents
@@ -245,6 +245,25 @@ def test_licenses_of_several_paragraphs(spark):
     assert {(r.doc_id, r.n, r.license, r.dice) for r in found} == {(1, 2, "MIT", 1.0), (1, 6, "MIT", 1.0), (2, 0, "BSD-2-Clause", 1.0), (2, 4, "GPL-3.0", 1.0)}
 
 
+def test_every_named_license_is_told_from_its_relatives(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.\n"
+        "This {} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} Public License for more details."
+    )
+    gnu = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+    rows = [(f"{key} {what}", header.format(what, name, version, what, name)) for key, (name, version) in gnu.items() for what in ("program", "library")]
+    clause = (
+        "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.\nTHIS SOFTWARE IS"
+    )
+    rows += [("BSD-3-Clause", TEXTS["BSD-2-Clause"].replace("THIS SOFTWARE IS", clause)), ("BSD-2-Clause", TEXTS["BSD-2-Clause"])]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).where("kind = 'block'").collect()
+    assert {r.doc_id: r.license for r in found} == {key: key.split()[0] for key, _ in rows}
+    assert set(NOTICE_NAMES) <= set(TEXTS)
+
+
 def test_personal_data(spark, nothing):
     # all made up: reserved domains, test card numbers and fictional phone numbers
     samples = ["ann.lee@mail.example.com", "10.0.0.7", "4111 1111 1111 1111", "+1 (201) 555-0123"]
