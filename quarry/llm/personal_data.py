@@ -92,14 +92,21 @@ _MARGIN = 60
 
 
 def _windows(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Surroundings of hints outside the spans already found, cut where those begin and end."""
+    """Surroundings of hints outside the spans already found, cut where those begin and end.
+
+    Surroundings that meet are one window, so that no hint is cut.
+    """
     free = 0
     for start, stop in [*((s.start, s.stop) for s in taken), (len(text), len(text))]:
-        upto = free
+        begin = upto = free
         for hint in _HINT.finditer(text, free, max(free, start)):
-            if hint.start() >= upto:
-                begin, upto = max(upto, hint.start() - _MARGIN), min(start, hint.end() + _MARGIN)
-                yield begin, upto
+            if hint.start() - _MARGIN > upto:
+                if upto > begin:
+                    yield begin, upto
+                begin = hint.start() - _MARGIN
+            upto = min(start, hint.end() + _MARGIN)
+        if upto > begin:
+            yield begin, upto
         free = max(free, stop)
 
 

@@ -16,7 +16,7 @@ from quarry.llm.licenses import NOTICE_NAMES, TEXTS, find_licenses
 from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import OpenSequences, pack_documents
-from quarry.llm.personal_data import fit_spans, mask, personal_data
+from quarry.llm.personal_data import SpanField, examples_of, find_spans, fit_spans, mask, personal_data
 from quarry.llm.quality import fit_bands, quality
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -279,3 +279,11 @@ def test_personal_data(spark, nothing):
     assert [(s.kind, got[61].text[s.start:s.stop]) for s in got[61].p.base] == [("email", "a@b.c"), ("email", ".@x.y"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
     assert got[62].p.base == [] and got[62].masked == "write to <email> today"
     assert fit_spans(nothing).weights == {}
+
+
+def test_every_number_of_a_list_is_found():
+    # fictional phone numbers, made up for the test
+    field = SpanField().fit(examples_of(f"call +1 (201) 555-01{i} or write" for i in range(10, 50)))
+    numbers = [f"(415) 555-01{i}" for i in range(10, 40)]
+    text = f"{prose(1, 40)} call {', '.join(numbers)} now"
+    assert [text[s.start:s.stop] for s in find_spans(text, field)[1]] == numbers
