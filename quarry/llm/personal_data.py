@@ -5,8 +5,8 @@ spelling are found by pattern. The random field then looks at what the
 patterns leave over: it scores whole candidate spans by their digits, groups,
 separators and surroundings, and dynamic programming over spans of bounded
 length chooses boundaries and kinds together. It learns from the spans that
-the patterns find in a sample of documents, rewritten in the unusual spellings
-it is meant to find.
+the patterns find in a sample of the documents with each kind, rewritten in the
+unusual spellings it is meant to find.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from quarry.llm.samples import sample_rows
 
 KINDS = ["email", "ip", "card", "phone"]
-SAMPLE_DOCUMENTS = 2000
+#: Documents of each kind that the random field learns from.
+SAMPLE_DOCUMENTS = 50
 #: Longest span that the random field considers, in tokens.
 MAX_TOKENS = 20
 
@@ -274,8 +275,16 @@ def examples_of(texts: Iterable[str]) -> list[tuple[str, list[Span]]]:
 def fit_spans(
     documents: DataFrame, bound: int = SAMPLE_DOCUMENTS, id_column: str = "doc_id", text_column: str = "text",
 ) -> SpanField:
-    """Learns from up to `bound` documents; without any pattern in them the field finds nothing."""
-    texts = sample_rows(documents, id_column, bound).where(F.col(text_column).isNotNull()).select(text_column)
+    """Learns from up to `bound` documents of each kind that the patterns find in any document."""
+
+    @F.arrow_udf("array<string>")
+    def kinds(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({KINDS[s.kind] for s in base_spans(text.as_py() or "")}) for text in texts], pa.list_(pa.string()))
+
+    # stored, as the sampler reads it once for each kind
+    found = documents.select(F.col(id_column).alias("id"), F.explode(kinds(F.col(text_column))).alias("kind")).checkpoint()
+    chosen = [row.id for row in sample_rows(found, "id", bound, F.col("kind")).select("id").distinct().collect()]
+    texts = documents.where(F.col(id_column).isin(chosen)).where(F.col(text_column).isNotNull()).select(text_column)
     return SpanField().fit(examples_of(row[0] for row in texts.toLocalIterator()))
 
 

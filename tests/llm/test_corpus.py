@@ -281,6 +281,13 @@ def test_personal_data(spark, nothing):
     assert fit_spans(nothing).weights == {}
 
 
+def test_rare_kinds_are_learned(spark):
+    # fictional phone numbers, made up for the test
+    rows = [(i, f"{prose(i, 6)} call {'+1 (201) 555-0123' if i in (70, 71, 72) else 'me'} today") for i in range(400)]
+    field = fit_spans(spark.createDataFrame(rows, "doc_id bigint, text string"), bound=3)
+    assert [s.kind for s in find_spans("call (415) 555-0101 today", field)[1]] == [3]
+
+
 def test_every_number_of_a_list_is_found():
     # fictional phone numbers, made up for the test
     field = SpanField().fit(examples_of(f"call +1 (201) 555-01{i} or write" for i in range(10, 50)))
