@@ -3,7 +3,7 @@
     quality rules     drops texts that are too short, repetitive or not prose
     line dedup        drops lines that many documents share from all but one of them
     near duplicates   keeps one document of each group of near copies
-    decontamination   drops documents that hold benchmark text
+    decontamination   drops documents that are largely benchmark text, and cuts such text from the others
     packing           tokenizes the rest into sequences of 1024 tokens
 
 Each stage is a function of (spark, docs, tables_dir). All but the last
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
-from quarry.llm.contamination import contaminated, find_benchmark_text
+from quarry.llm.contamination import contaminated, find_benchmark_text, without_hits
 from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
@@ -47,10 +47,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which benchmark text makes up less than a twentieth."""
+    """Documents of which benchmark text makes up less than a twentieth, without that text; n_chars follows."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = find_benchmark_text(docs, items).where(contaminated(F.col("hits"))).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = find_benchmark_text(docs, items).where(F.size("hits.spans") > 0)
+    kept = docs.join(found, "doc_id", "left").where(F.col("hits").isNull() | ~contaminated(F.col("hits")))
+    clean = kept.withColumn("text", without_hits(F.col("text"), F.col("hits")))
+    return clean.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated
 from quarry.llm.contamination import contaminated, find_benchmark_text, without_hits, words_hit
 from quarry.llm.language import fit_languages, language
 from quarry.llm.licenses import NOTICE_NAMES, TEXTS, find_licenses
@@ -139,6 +140,16 @@ def test_benchmark_spans_are_removed(spark):
     assert sorted(map(tuple, clean.collect())) == [(1, "Été: ! rest"), (2, None)]
 
 
+def test_kept_documents_lose_their_benchmark_text(spark, tmp_path):
+    item = "one two three"
+    spark.createDataFrame([("x", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    long = prose(1, 100)
+    rows = [(1, f"{long} {item}."), (2, f"a {item}"), (3, long), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.char_length("text").cast("bigint"))
+    got = sorted(map(tuple, drop_contaminated(spark, docs, str(tmp_path)).collect()))
+    assert got == [(1, f"{long} .", len(long) + 2), (3, long, len(long)), (4, None, None)]
+
+
 def test_near_duplicate_components(documents, texts, nothing):
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset() for w in (words(lower(t)) for t in texts)]
     root = list(range(len(sets)))
