@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import text_encoder
 
 SEQUENCE_TOKENS = 1024
 #: Tokens read ahead by a task; within them the longest pieces are placed first.
@@ -94,12 +94,12 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = text_encoder(tokenizer), np.uint32(end_id).tobytes()
         opened = OpenSequences(size, TaskContext.get().partitionId() << 40)
         group, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = ids.tobytes() + end
                 group.append((doc_id, ids))
                 held += len(ids) // 4
                 if held >= GROUP_TOKENS:

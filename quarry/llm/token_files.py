@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
 from quarry.llm.shared_files import open_store, own_file
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import text_encoder
 
 MAGIC = b"QTOKENS1"
 BLOCK_IDS = 1 << 16
@@ -125,16 +125,15 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
+        writer, encoder, end = None, text_encoder(tokenizer), np.array([end_id], "<u4")
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
+            for doc_id, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
                 if writer is None:
-                    encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4")
                     path, first_id = own_file(folder, ".tokens"), doc_id
                     store, inner = open_store(path)
                     out = store.open_output_stream(inner)
                     writer = TokenFileWriter(out, encoder.tokenizer.get_vocab_size())
-                writer.add(doc_id, np.concatenate([np.frombuffer(encoder.encode(text.as_py()), "<u4"), end]))
+                writer.add(doc_id, np.concatenate([ids, end]))
         if writer is not None:
             writer.close()
             out.close()

@@ -7,8 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_contaminated
 from quarry.llm.contamination import contaminated, find_benchmark_text, without_hits, words_hit
@@ -52,6 +54,12 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def encode_all(name, texts, end_id):
+    """Token ids of whole texts and `end_id`, as bytes, from the tokenizer itself."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end_id], "<u4").tobytes() for t in texts]
+
+
 def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
@@ -166,19 +174,24 @@ def test_near_duplicate_components(documents, texts, nothing):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_the_tokenizer(texts, name):
     encoder = TextEncoder(tokenizer_file(name))
-    for text in [*texts, "It's I'm. x's, A.B, c.\n\nD\n", "e ́a ΑΣ ΣΑΣ. İ, H̱ 1.5, 2., «x»."]:
-        expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+    more = ["It's I'm. x's, A.B, c.\n\nD\n", "e ́a ΑΣ ΣΑΣ. İ, H̱ 1.5, 2., «x».", "a<|endoftext|>b <|ENDOFTEXT|>, c!'s d.'s #x$$$ %\ne", " a", "\na", "a ", "b\n c"]
+    rows = [*texts, *more]
+    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in rows]
+    for _ in range(2):  # the second time, all parts are remembered
+        assert [ids.tolist() for ids in encoder.encode(pa.array(rows))] == expected
+    assert [ids.tolist() for text in rows for ids in encoder.encode(pa.array([text], pa.string()))] == expected
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_packing_is_complete_and_tight(documents, texts, nothing):
-    encoder, sequences, ids = TextEncoder(tokenizer_file("byte_bpe_50k.json")), defaultdict(list), defaultdict(dict)
+    encoded = encode_all("byte_bpe_50k.json", texts, 2)
+    sequences, ids = defaultdict(list), defaultdict(dict)
     for r in pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), 2).collect():
         assert len(r.ids) == 4 * r.length and (r.length == 1024 or r.piece == 0)
         sequences[r.sequence_id].append((r.offset, r.length))
         ids[r.doc_id][r.start] = bytes(r.ids)
-    for i, text in enumerate(texts):
-        assert b"".join(ids[i][start] for start in sorted(ids[i])) == encoder.encode(text) + np.uint32(2).tobytes()
+    for i in range(len(texts)):
+        assert b"".join(ids[i][start] for start in sorted(ids[i])) == encoded[i]
     for pieces in sequences.values():
         ends = [0, *(offset + length for offset, length in sorted(pieces))]
         assert [offset for offset, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 1024
@@ -201,12 +214,11 @@ def test_bit_packing_round_trip(bits):
 
 def test_token_files_round_trip(spark, documents, texts, nothing):
     path = tokenizer_file("word_bpe_49k.json")
-    encoder, before = TextEncoder(path), 0
+    before = 0
     with passing_folder(spark, "test") as folder:
         got = {r.doc_id: r for r in read_token_files(spark, write_token_files(documents, folder, path, 1)).collect()}
         assert read_token_files(spark, write_token_files(nothing, folder, path, 1)).count() == 0
-    for i, text in enumerate(texts):
-        expected = encoder.encode(text) + np.uint32(1).tobytes()
+    for i, expected in enumerate(encode_all("word_bpe_49k.json", texts, 1)):
         assert got[i].start == before and bytes(got[i].ids) == expected
         before += len(expected) // 4
 
