@@ -49,10 +49,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark text makes up less than a twentieth, without that text; n_chars follows."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = find_benchmark_text(docs, items).where(F.size("hits.spans") > 0)
-    kept = docs.join(found, "doc_id", "left").where(F.col("hits").isNull() | ~contaminated(F.col("hits")))
-    clean = kept.withColumn("text", without_hits(F.col("text"), F.col("hits")))
-    return clean.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    # written once: a filter on hits would search each text twice, in two Python processes per task
+    found = find_benchmark_text(docs, items).checkpoint().where(F.size("hits.spans") > 0)
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("hits").alias("found_hits"))
+    hits = found["found_hits"]
+    kept = docs.join(found, docs["doc_id"] == found["found_id"], "left").where(hits.isNull() | ~contaminated(hits))
+    text = without_hits(docs["text"], hits)
+    rest = kept.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    return rest.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
