@@ -14,10 +14,13 @@ from quarry.llm.contamination import contaminated, find_benchmark_text, words_hi
 from quarry.llm.language import fit_languages, language
 from quarry.llm.licenses import find_licenses
 from quarry.llm.lines import dedup_lines
+from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.personal_data import KINDS, fit_spans, personal_data
+from quarry.llm.phrases import collocations
 from quarry.llm.quality import Band, fit_bands, quality
+from quarry.llm.resampling import resample
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.tokens import tokenizer_file
@@ -131,3 +134,22 @@ def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingles of every document and the group of near duplicates that it belongs to."""
     found = near_duplicates(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document, its source's size and target, and how many of its words the mix takes."""
+    documents, mix = mix_sources(_table(spark, tables_dir, "documents"))
+    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken")
+    )
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank among those drawn."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(_table(spark, tables_dir, "documents"))
