@@ -22,8 +22,8 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 SEED = 11
 #: Documents whose places in a source are summed up in one task, and slots made in one task.
-RUN_DOCUMENTS = 1 << 18
-RUN_SLOTS = 1 << 20
+RUN_DOCUMENTS = 1 << 14
+RUN_SLOTS = 1 << 15
 PERMUTATION_ROUNDS = 24
 
 _SPACE = r"\x20\x09-\x0D"
@@ -136,5 +136,6 @@ def mix_sources(
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     stop = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.select("number", "block", "doc_id", (begin - F.col("start")).alias("first_word"), (stop - begin).alias("words"))
-    mix = _slots(targets, block_words, seed).join(pieces, ["number", "block"])
+    # Spark takes the slots for as few as the sources they are made from, and would broadcast them all
+    mix = _slots(targets, block_words, seed).hint("merge").join(pieces, ["number", "block"])
     return described.drop("number"), mix.select("shard", "place", "doc_id", "first_word", "words")
