@@ -15,6 +15,8 @@ repeated key keeps its last value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,18 +47,23 @@ PAYMENT_FIELDS = ["forma_pago", "payment_method"]
 CUSTOMER_FIELDS = ["cliente", "customer"]
 DEFAULT_CURRENCY = "CLP"
 
-PAYLOAD_FIELDS = list(
-    dict.fromkeys(
-        ID_FIELDS + PRICE_FIELDS + TIME_FIELDS + NAME_FIELDS + CURRENCY_FIELDS
-        + [QUANTITY_FIELD, AMOUNT_FIELD] + PAYMENT_FIELDS + CUSTOMER_FIELDS
-    )
-)
+
+@dataclass(frozen=True)
+class AcceptedNames:
+    """The field names accepted for ids and prices; more can be accepted than senders used so far."""
+
+    ids: tuple[str, ...] = tuple(ID_FIELDS)
+    prices: tuple[str, ...] = tuple(PRICE_FIELDS)
+
+    def fields(self) -> list[str]:
+        """Every payload field that is read, once."""
+        others = [*TIME_FIELDS, *NAME_FIELDS, *CURRENCY_FIELDS, QUANTITY_FIELD, AMOUNT_FIELD, *PAYMENT_FIELDS, *CUSTOMER_FIELDS]
+        return list(dict.fromkeys([*self.ids, *self.prices, *others]))
+
 
 # Strict JSON apart from NaN/Infinity: no single quotes, comments or control characters.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
-PAYLOAD_SCHEMA = "struct<" + ", ".join(f"`{k}`: variant" for k in PAYLOAD_FIELDS) + ">"
-
 
 def is_json_object_text(payload: Column | str) -> Column:
     """Whether the text is exactly one JSON object (NaN/Infinity allowed as numbers).
@@ -74,9 +81,14 @@ def is_json_object_text(payload: Column | str) -> Column:
     )
 
 
-def parse_payload(payload: Column | str) -> Column:
-    """Struct of VARIANT fields, one per known field name (null when absent)."""
-    return F.from_json(col_of(payload), PAYLOAD_SCHEMA, JSON_OPTIONS)
+def parse_payload(payload: Column | str, fields: list[str]) -> Column:
+    """Struct of VARIANT fields f0, f1, ..., one per field name (null when absent).
+
+    Fields are known by number, as names may differ in case alone.
+    """
+    named = ", ".join(f"`{name}`: variant" for name in fields)
+    numbered = ", ".join(f"f{i}: variant" for i in range(len(fields)))
+    return F.from_json(col_of(payload), f"struct<{named}>", JSON_OPTIONS).cast(f"struct<{numbered}>")
 
 
 def kind(v: Column) -> Column:

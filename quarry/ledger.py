@@ -109,7 +109,7 @@ def ledger_columns_from_run_log() -> list:
 
 def create_tables(spark: SparkSession, lake) -> None:
     """Create the trip fact, price fact and ledger tables where absent (empty, with their schemas)."""
-    from quarry.plans.event_jobs import GOLD_PRICE_SCHEMA
+    from quarry.sources.price_facts import GOLD_PRICE_SCHEMA
     from quarry.schemas import TRIP_FACT
 
     for path, schema, parts in (

@@ -29,15 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import (
+    AMOUNT_FIELD,
     CURRENCY_FIELDS,
     CUSTOMER_FIELDS,
     DEFAULT_CURRENCY,
-    ID_FIELDS,
     NAME_FIELDS,
-    PAYLOAD_FIELDS,
     PAYMENT_FIELDS,
-    PRICE_FIELDS,
+    QUANTITY_FIELD,
     TIME_FIELDS,
+    AcceptedNames,
     Field,
     is_json_object_text,
     kind,
@@ -84,6 +84,7 @@ def landed_from_bronze(bronze: DataFrame) -> DataFrame:
         "dt",
         "hour",
         F.lit(1).cast("bigint").alias("copies"),
+        *(c for c in bronze.columns if c == "file"),
     )
 
 
@@ -109,21 +110,22 @@ def _first_index(flags: list[Column]) -> Column:
     return out
 
 
-# Fallback chains: attribute -> (field names in priority order, rule).
-_CHAINS = {
-    "_id": (ID_FIELDS, "present"),
-    "_price": (PRICE_FIELDS, "present"),
-    "_time": (TIME_FIELDS, "truthy"),
-    "_name": (NAME_FIELDS, "truthy"),
-    "_pay": (PAYMENT_FIELDS, "truthy_or_last"),
-    "_cust": (CUSTOMER_FIELDS, "truthy_or_last"),
-    "_cur": (CURRENCY_FIELDS, "exists"),
-    "_qty": (["cantidad"], "exists"),
-    "_amount": (["monto"], "exists"),
-}
+def _chains(names: AcceptedNames) -> dict[str, tuple[list[str], str]]:
+    """Fallback chains: attribute -> (field names in priority order, rule)."""
+    return {
+        "_id": (list(names.ids), "present"),
+        "_price": (list(names.prices), "present"),
+        "_time": (TIME_FIELDS, "truthy"),
+        "_name": (NAME_FIELDS, "truthy"),
+        "_pay": (PAYMENT_FIELDS, "truthy_or_last"),
+        "_cust": (CUSTOMER_FIELDS, "truthy_or_last"),
+        "_cur": (CURRENCY_FIELDS, "exists"),
+        "_qty": ([QUANTITY_FIELD], "exists"),
+        "_amount": ([AMOUNT_FIELD], "exists"),
+    }
 
 
-def with_event_fields(landed: DataFrame) -> DataFrame:
+def with_event_fields(landed: DataFrame, names: AcceptedNames = AcceptedNames()) -> DataFrame:
     """Adds the resolved, typed attributes, `event_key` and the rejection `reason`.
 
     Expects `payload` (text), `received_at` (instant) and `received_text`
@@ -134,35 +136,37 @@ def with_event_fields(landed: DataFrame) -> DataFrame:
     rule; the position of each chain's winning field; the winner's value,
     kind and name picked by that position; then one conversion per winner.
     """
-    parsed = landed.withColumn(_P, parse_payload("payload")).withColumn(
+    chains = _chains(names)
+    at = {name: f"f{i}" for i, name in enumerate(names.fields())}
+    parsed = landed.withColumn(_P, parse_payload("payload", list(at))).withColumn(
         "_is_object", is_json_object_text("payload")
     )
-    kinds = parsed.select("*", *[kind(F.col(_P)[n]).alias(f"_k_{n}") for n in PAYLOAD_FIELDS])
-    fields = {n: Field(n, F.col(_P)[n], F.col(f"_k_{n}")) for n in PAYLOAD_FIELDS}
+    kinds = parsed.select("*", *[kind(F.col(_P)[f]).alias(f"_k_{f}") for f in at.values()])
+    fields = {n: Field(n, F.col(_P)[f], F.col(f"_k_{f}")) for n, f in at.items()}
 
     flag_cols = {}
-    for names, rule in _CHAINS.values():
+    for tried, rule in chains.values():
         base_rule = "truthy" if rule == "truthy_or_last" else rule
-        for n in names:
-            flag_cols[f"_{base_rule}_{n}"] = getattr(fields[n], base_rule)()
+        for n in tried:
+            flag_cols[f"_{base_rule}_{at[n]}"] = getattr(fields[n], base_rule)()
     flagged = kinds.select("*", *[c.alias(a) for a, c in flag_cols.items()])
 
-    def index_of(names, rule):
+    def index_of(tried, rule):
         if rule == "truthy_or_last":  # first truthy, else the last field as it is
-            return F.when(F.col(f"_truthy_{names[0]}"), F.lit(0)).otherwise(F.lit(len(names) - 1))
-        return _first_index([F.col(f"_{rule}_{n}") for n in names])
+            return F.when(F.col(f"_truthy_{at[tried[0]]}"), F.lit(0)).otherwise(F.lit(len(tried) - 1))
+        return _first_index([F.col(f"_{rule}_{at[n]}") for n in tried])
 
-    indexed = flagged.select("*", *[index_of(n, r).alias(f"{slot}_i") for slot, (n, r) in _CHAINS.items()])
+    indexed = flagged.select("*", *[index_of(n, r).alias(f"{slot}_i") for slot, (n, r) in chains.items()])
     chosen = indexed.select(
         *landed.columns,
         "_is_object",
         *[
             col.alias(f"{slot}_{part}")
-            for slot, (names, _) in _CHAINS.items()
+            for slot, (tried, _) in chains.items()
             for part, col in (
-                ("v", _pick(F.col(f"{slot}_i"), [F.col(_P)[n] for n in names])),
-                ("k", F.coalesce(_pick(F.col(f"{slot}_i"), [F.col(f"_k_{n}") for n in names]), F.lit("missing"))),
-                ("n", _pick(F.col(f"{slot}_i"), [F.lit(n) for n in names])),
+                ("v", _pick(F.col(f"{slot}_i"), [F.col(_P)[at[n]] for n in tried])),
+                ("k", F.coalesce(_pick(F.col(f"{slot}_i"), [F.col(f"_k_{at[n]}") for n in tried]), F.lit("missing"))),
+                ("n", _pick(F.col(f"{slot}_i"), [F.lit(n) for n in tried])),
             )
         ],
     )
@@ -266,7 +270,7 @@ FIELDED_COLUMNS = [
 ]
 
 
-def resolve_events(landed: DataFrame) -> DataFrame:
+def resolve_events(landed: DataFrame, names: AcceptedNames = AcceptedNames()) -> DataFrame:
     """Resolved, validated events, written once and read back.
 
     Resolution is a wide expression per row (dozens of field lookups); the
@@ -274,7 +278,7 @@ def resolve_events(landed: DataFrame) -> DataFrame:
     rejected). Materializing it parses each payload once and keeps the
     optimizer from pushing later filters back into the field expressions.
     """
-    fielded = with_event_fields(landed).select(*landed.columns, *FIELDED_COLUMNS)
+    fielded = with_event_fields(landed, names).select(*landed.columns, *FIELDED_COLUMNS)
     return materialize(fielded)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.payload import JSON_OPTIONS
 from quarry.functions.text import utc_date_text, utc_hour_text
 
 # Closing element appended to every body before parsing; a body that parses
@@ -88,17 +89,25 @@ def with_parsed_body(requests: DataFrame) -> DataFrame:
 
 
 def _payloads_of(top: Column, body: Column) -> Column:
-    """JSON texts of the objects in `top`, lists flattened to any depth, in document order."""
+    """JSON texts of the objects in `top`, lists flattened to any depth, in document order.
+
+    Each value is followed as a VARIANT, which tells its kind, and as text, in
+    which numbers stay as they were sent: 7.0 is not 7.
+    """
     depth = F.greatest(_list_depth(body), F.lit(1))
+
+    def value(v: Column, text: Column) -> Column:
+        return F.struct(v.alias("v"), text.alias("text"))
+
+    def parts(x: Column) -> Column:
+        texts = F.from_json(x["text"], "array<string>", JSON_OPTIONS)
+        return F.coalesce(F.zip_with(x["v"].try_cast("array<variant>"), texts, value), F.array(x))
+
     unrolled = F.aggregate(
-        F.sequence(F.lit(1), depth),
-        F.array(top),
-        lambda acc, _: F.flatten(
-            F.transform(acc, lambda x: F.coalesce(x.try_cast("array<variant>"), F.array(x)))
-        ),
+        F.sequence(F.lit(1), depth), F.array(value(top, F.trim(body))), lambda acc, _: F.flatten(F.transform(acc, parts))
     )
-    texts = F.transform(unrolled, lambda x: F.to_json(x))
-    return F.filter(texts, lambda t: t.startswith("{"))
+    objects = F.filter(unrolled, lambda x: F.schema_of_variant(x["v"]).startswith("OBJECT"))
+    return F.transform(objects, lambda x: x["text"])
 
 
 def event_id(request_id: Column, pos: Column) -> Column:

@@ -145,21 +145,24 @@ def conform_trips(valid: DataFrame) -> DataFrame:
     )
 
 
-def trip_outcomes(raw: DataFrame, period: str | None = None) -> DataFrame:
+def trip_outcomes(raw: DataFrame, period: str | None = None, across_files: bool = False) -> DataFrame:
     """Every raw row with `period`, `outcome` and `trip_key` added.
 
     outcome is the first failing rule, else 'duplicate' when a valid row of
-    the same file with the same key has a lower src_row, else 'kept'. The
+    the same file with the same key has a lower src_row, else 'kept'. With
+    `across_files`, a row of an earlier file also comes first. The
     first row per key is found by an aggregate (partial, map-side combined)
     joined back on the key, so a key holding many rows never lands in one
     window partition; AQE splits a skewed join partition.
     """
     checked = with_trip_checks(raw, period)
     valid = checked.filter(F.col("reason").isNull())
-    first = valid.groupBy("src_file", "trip_key").agg(F.min("src_row").alias("_first_row"))
+    keys = ["trip_key"] if across_files else ["src_file", "trip_key"]
+    place = F.struct("src_file", "src_row") if across_files else F.col("src_row")
+    first = valid.groupBy(*keys).agg(F.min(place).alias("_first_row"))
     judged_valid = (
-        valid.join(first, ["src_file", "trip_key"], "inner")
-        .withColumn("outcome", F.when(F.col("src_row") == F.col("_first_row"), "kept").otherwise("duplicate"))
+        valid.join(first, keys, "inner")
+        .withColumn("outcome", F.when(place == F.col("_first_row"), "kept").otherwise("duplicate"))
         .drop("_first_row")
     )
     rejected = checked.filter(F.col("reason").isNotNull()).withColumn("outcome", F.col("reason"))

@@ -103,3 +103,14 @@ EVENT_QUARANTINE = StructType(
         StructField("hour", StringType()),
     ]
 )
+
+# What became of a quarantined event when it was judged anew; a null reason releases it.
+EVENT_RULING = StructType(
+    [
+        StructField("event_id", StringType()),
+        StructField("reason", StringType()),
+        StructField("ruled_at", TimestampType()),
+        StructField("dt", StringType()),
+        StructField("hour", StringType()),
+    ]
+)

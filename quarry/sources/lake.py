@@ -40,14 +40,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _located(spark: SparkSession, path: str):
+    """A path's Hadoop-compatible file system, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists."""
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    fs, hpath = _located(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    fs, hpath = _located(spark, path)
+    fs.delete(hpath, True)
+
+
 class Lake:
     """Folder layout of one lake: raw (Bronze), quarantine, Silver, Gold and the ledger."""
 
@@ -86,6 +102,22 @@ class Lake:
     def event_quarantine(self) -> str:
         return self.path("quarantine", "events")
 
+    @property
+    def event_rulings(self) -> str:
+        return self.path("quarantine", "event_rulings")
+
+    @property
+    def event_files(self) -> str:
+        return self.path("bronze", "event_files")
+
+    @property
+    def line_quarantine(self) -> str:
+        return self.path("quarantine", "event_lines")
+
+    @property
+    def file_accounts(self) -> str:
+        return self.path("ledger", "event_files")
+
     @property
     def silver_prices(self) -> str:
         return self.path("silver", "prices")
@@ -94,6 +126,10 @@ class Lake:
     def gold_prices(self) -> str:
         return self.path("gold", "component_prices")
 
+    @property
+    def label_prices(self) -> str:
+        return self.path("gold", "label_prices")
+
     # runs
     @property
     def ledger(self) -> str:

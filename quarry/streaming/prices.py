@@ -3,17 +3,18 @@
 `start_price_stream` lands each micro-batch of raw requests and loads its
 events like the catch-up job does (quarantine, Silver partition, insert-if-
 absent Gold append, in which an earlier arrival takes the place of a later
-copy, one ledger row `streaming_api_<stamp>` per non-empty
+one, one ledger row `streaming_api_<stamp>` per non-empty
 micro-batch). The first event per key is chosen by (arrival, request_id,
 pos); late events (event time long before arrival) are accepted like any
 other. A micro-batch that fails logs an ERROR row and is retried from the
 checkpoint; a replay finds its requests landed and its keys in Gold.
 
 `start_price_state_stream` reads landed Bronze files as a stream, loads
-them like the catch-up job, and keeps two small per-label tables up to
-date from each batch's appended rows: the latest price (by event time,
-ties to the larger key; a late event never replaces a later one) and the
-running sales amount.
+them like the catch-up job, and keeps a small table per label up to date
+from what each batch changed in the fact table: the latest price (by event
+time, ties to the larger key; a late event never replaces a later one) and
+the running sales amount. A row that gives way to an earlier arrival is
+taken out of both again.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from quarry.functions.text import utc_date_text, utc_hour_text, utc_iso_text
 from quarry.operators import requests as rq
 from quarry.operators.events import landed_from_bronze
 from quarry.operators.ranking import numbered
-from quarry.plans.event_jobs import BRONZE_EVENT_SCHEMA, BatchLoad, read_price_facts
+from quarry.plans.event_jobs import BRONZE_EVENT_SCHEMA, BatchLoad
 from quarry.plans.price_reports import label
 from quarry.schemas import BRONZE_LANDED
-from quarry.sources.lake import Lake, materialize, only_partitions_of, path_exists
+from quarry.sources.lake import Lake, delete_folder, folder_names, materialize, only_partitions_of, path_exists
+from quarry.sources.price_facts import read_price_facts
 from quarry.streaming.requests import REQUEST_SCHEMA, land_requests
 
 STREAM_ORDER = ("received_at", "request_id", "pos")
@@ -83,77 +85,86 @@ def start_price_stream(
     return writer.start()
 
 
-def latest_price_path(lake: Lake) -> str:
-    return lake.path("gold", "latest_price_by_label")
+class LabelPrices:
+    """Latest price and total sales of each product label, kept up to date from changes of the fact table.
 
+    Each load writes a new version next to the last one, made from that one
+    and the load's changes. A load that is tried again starts from the same
+    version, and a stop leaves the last complete version in place. Versions
+    that this object wrote are deleted when two newer ones exist.
+    """
 
-def label_totals_path(lake: Lake) -> str:
-    return lake.path("gold", "sales_by_label")
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark, self.lake, self.written = spark, lake, []
+
+    def _path(self, version: int) -> str:
+        return f"{self.lake.label_prices}/version={version}"
+
+    def _last(self, below: int | None = None) -> int | None:
+        found = [
+            int(name.split("=")[1]) for name in folder_names(self.spark, self.lake.label_prices) if name.startswith("version=")
+        ]
+        complete = (v for v in sorted(found, reverse=True) if below is None or v < below)
+        return next((v for v in complete if path_exists(self.spark, f"{self._path(v)}/_SUCCESS")), None)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self._path(self._last()))
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").parquet(self._path(version))
+        if version not in self.written:
+            self.written.append(version)
+        while len(self.written) > 3:
+            delete_folder(self.spark, self._path(self.written.pop(0)))
+
+    def start(self) -> None:
+        """The first version, from the facts that are already there."""
+        self._write(label_prices(read_price_facts(self.spark, self.lake)), 0)
+
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the rows of a load and take away those that they replaced.
+
+        Where a label's latest row was replaced, its new latest one is looked
+        up in the fact table.
+        """
+        version = batch_id + 1
+        before = self.spark.read.parquet(self._path(self._last(below=version)))
+        added = label_prices(changes.where("sign = 1"))
+        gone = label_prices(changes.where("sign = -1"))
+        taken_back = gone.withColumns({"last": F.when(F.lit(False), F.col("last")), **{c: -F.col(c) for c in TOTALS}})
+        merged = merge_labels(before.unionByName(added).unionByName(taken_back))
+        replaced = changes.where("sign = -1").select("event_key").distinct()
+        stale = materialize(
+            before.join(replaced, F.col("last.event_key") == F.col("event_key"), "left_semi").select("label")
+        )
+        if not stale.isEmpty():
+            facts = read_price_facts(self.spark, self.lake).withColumn("label", label())
+            right = label_prices(facts.join(stale, "label", "left_semi"))
+            merged = merged.join(stale, "label", "left_anti").unionByName(right)
+        self._write(merged.where("events > 0"), version)
 
 
-def latest_by_label(rows: DataFrame) -> DataFrame:
-    last = F.max(F.struct("event_timestamp", "event_key", "price", "currency")).alias("_last")
-    return rows.groupBy(label().alias("label")).agg(last).select(
-        "label",
-        F.col("_last.price").alias("price"),
-        F.col("_last.currency").alias("currency"),
-        F.col("_last.event_timestamp").alias("event_timestamp"),
-        F.col("_last.event_key").alias("event_key"),
-    )
+TOTALS = ["events", "amount", "amount_rows"]
 
 
-def sales_by_label(rows: DataFrame) -> DataFrame:
+def label_prices(rows: DataFrame) -> DataFrame:
+    """Per label its last event (by event time, then key) and its totals."""
+    last = F.struct("event_timestamp", "event_key", "price", "currency")
     return rows.groupBy(label().alias("label")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
-        F.count("amount").alias("amount_rows"),
+        F.max(last).alias("last"), F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"), F.count("amount").alias("amount_rows"),
     )
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    """Replace a small state table: stage the new version, then overwrite."""
-    materialize(df).write.mode("overwrite").parquet(path)
-
-
-def update_label_state(lake: Lake, appended: DataFrame, run_id: str = "") -> None:
-    """Merge a batch's appended fact rows into the per-label latest-price and sales tables.
-
-    The sales table names the run it was last brought up to date by, so a run
-    that is tried again is not added twice.
-    """
-    spark = appended.sparkSession
-    latest_new = latest_by_label(appended)
-    sales_new = sales_by_label(appended)
-    if path_exists(spark, latest_price_path(lake)):
-        old = spark.read.parquet(latest_price_path(lake))
-        both = old.unionByName(latest_new)
-        merged = both.groupBy("label").agg(
-            F.max(F.struct("event_timestamp", "event_key", "price", "currency")).alias("_last")
-        ).select("label", "_last.price", "_last.currency", "_last.event_timestamp", "_last.event_key")
-    else:
-        merged = latest_new
-    _replace(merged, latest_price_path(lake))
-    if path_exists(spark, label_totals_path(lake)):
-        old = spark.read.parquet(label_totals_path(lake))
-        if run_id and not old.filter(F.col("run_id") == run_id).isEmpty():
-            return
-        sales = old.drop("run_id").unionByName(sales_new).groupBy("label").agg(
-            F.sum("amount").alias("amount"), F.sum("amount_rows").alias("amount_rows")
-        )
-    else:
-        sales = sales_new
-    _replace(sales.withColumn("run_id", F.lit(run_id)), label_totals_path(lake))
-
-
-def seed_label_state(spark: SparkSession, lake: Lake) -> None:
-    """Start the per-label tables from the facts already in Gold."""
-    update_label_state(lake, read_price_facts(spark, lake))
+def merge_labels(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("label").agg(F.max("last").alias("last"), *(F.sum(c).alias(c) for c in TOTALS))
 
 
 def start_price_state_stream(
     spark: SparkSession, lake: Lake, *, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     checkpoint = lake.checkpoint("price-state-stream")
-    load = BatchLoad(lake, "streaming_batch", checkpoint, on_appended=lambda rows, run_id: update_label_state(lake, rows, run_id))
+    load = BatchLoad(lake, "streaming_batch", checkpoint, on_appended=LabelPrices(spark, lake).update)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -170,12 +181,12 @@ def start_price_state_stream(
 
 
 def latest_prices(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(latest_price_path(lake)).select("label", "price", "currency", "event_timestamp")
+    return LabelPrices(spark, lake).read().select("label", "last.price", "last.currency", "last.event_timestamp")
 
 
 def revenue_ranking(spark: SparkSession, lake: Lake) -> DataFrame:
     """Running sales per label, ranked; empty when no fact row has an amount."""
-    totals = spark.read.parquet(label_totals_path(lake))
+    totals = LabelPrices(spark, lake).read()
     some = totals.agg(F.sum("amount_rows") > 0).scalar()
     ranked = numbered(totals.filter(some), [F.desc("amount"), F.asc("label")], "rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), "label", "amount")

@@ -5,6 +5,10 @@ earlier micro-batch of the same period is a duplicate. Both the seen keys
 and the counts are Structured Streaming state in the checkpoint
 (`dropDuplicates` and a streaming aggregate), so a restart neither loses
 nor double-counts trips, and results do not depend on batch boundaries.
+
+Monthly files arrive in the order of their months. The start of a trip's
+month is its event time, so once a later month's trips have come, Spark drops
+the seen keys of the months before, and rows of a file that is delivered again.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from quarry.operators.trips import conform_trips, with_trip_checks
 def zone_hour_count_stream(raw_stream: DataFrame) -> DataFrame:
     """Streaming counts per (pickup zone, pickup hour) of distinct valid trips."""
     valid = with_trip_checks(raw_stream).filter(F.col("reason").isNull())
-    trips = conform_trips(valid).select("period", "trip_key", "pu_location_id", "pickup_hour")
-    distinct = trips.dropDuplicates(["period", "trip_key"])
+    month = F.to_timestamp(F.concat("period", F.lit("-01")), "yyyy-MM-dd").alias("month")
+    trips = conform_trips(valid).select(month, "trip_key", "pu_location_id", "pickup_hour")
+    distinct = trips.withWatermark("month", "1 day").dropDuplicates(["month", "trip_key"])
     return distinct.groupBy("pu_location_id", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
 
 

@@ -8,6 +8,7 @@ from quarry.plans import batch_jobs, event_jobs, event_reports, trip_reports
 from quarry.plans.price_reports import price_fact_table
 from quarry.sources import tables
 from quarry.sources.lake import Lake, new_work_dir
+from quarry.sources.price_facts import event_date, read_price_facts
 from quarry.streaming import requests as request_streams
 from quarry.streaming import trips as trip_streams
 
@@ -46,13 +47,13 @@ def test_bad_period_is_refused(spark, tables_small):
 def test_catch_up_appends_new_keys_once(spark, tables_small):
     lake = Lake(new_work_dir(spark, "test-catch-up"))
     facts = tables.price_facts(spark, tables_small)
-    facts.withColumn("event_date", event_jobs.event_date()).write.partitionBy("event_date").parquet(lake.gold_prices)
+    facts.withColumn("event_date", event_date()).write.partitionBy("event_date").parquet(lake.gold_prices)
     tables.bronze_events(spark, tables_small).write.partitionBy("dt", "hour").parquet(lake.bronze_events)
     event_jobs.catch_up_events(spark, lake)
     runs = read_ledger(spark, lake.ledger).count()
     event_jobs.catch_up_events(spark, lake)
     assert read_ledger(spark, lake.ledger).count() == runs  # nothing new: no run recorded
-    gold = event_jobs.read_price_facts(spark, lake)
+    gold = read_price_facts(spark, lake)
     assert gold.groupBy("event_key").count().filter("count > 1").isEmpty()
     expected = {r.event_key for r in price_fact_table(spark, tables_small).select("event_key").collect()}
     assert {r.event_key for r in gold.select("event_key").collect()} == expected
@@ -136,26 +137,25 @@ def test_create_tables_is_idempotent(spark):
     create_tables(spark, lake)
     create_tables(spark, lake)
     assert batch_jobs.read_trip_facts(spark, lake).isEmpty()
-    assert event_jobs.read_price_facts(spark, lake).isEmpty()
+    assert read_price_facts(spark, lake).isEmpty()
     assert read_ledger(spark, lake.ledger).isEmpty()
 
 
-def test_jsonl_bronze_skips_blank_lines_and_keeps_corrupt_ones(spark, tmp_path):
-    from quarry.sources.bronze_files import read_jsonl_bronze
+def test_event_lines_keep_corrupt_ones_and_payload_text(spark, tmp_path):
+    from quarry.sources.bronze_files import parse_event_lines, read_event_lines
 
-    # envelopes made up for the test: two good lines, a blank line and a truncated line
+    # envelopes made up for the test: three good lines, a blank line, a truncated line and two values that are no envelope
+    lines = [
+        '{"event_id": "e1", "received_at": "2024-01-01T07:00:00+00:00", "payload": {"id": "A", "price": 1.50}}', "",
+        '{"event_id": "e2", "received_at": "2024-01-01T07:00:01+00:00", "payload": {"x": {"payload": {"a": NaN}}} }',
+        '{"payload": {"id": "B"}, "event_id": "e3", "received_at": "2024-01-01T07:00:02+00:00"}',
+        '{"event_id": "e4", "received_at": "2024-01-01T07:00:02+00:00", "payload": {"id": "C", "pri', "[1, 2]", '{"id": 1}',
+    ]
     folder = tmp_path / "dt=2024-01-01" / "hour=07"
     folder.mkdir(parents=True)
-    (folder / "events.jsonl").write_text(
-        '{"event_id": "e1", "received_at": "2024-01-01T07:00:00+00:00", "payload": {"id": "A", "price": 1}}\n'
-        "\n"
-        '{"event_id": "e2", "received_at": "2024-01-01T07:00:01+00:00", "payload": {"id": "B", "price": 2.5}}\n'
-        '{"event_id": "e3", "received_at": "2024-01-01T07:00:02+00:00", "payload": {"id": "C", "pri\n',
-        encoding="utf-8",
-    )
-    good, bad = read_jsonl_bronze(spark, str(tmp_path))
-    rows = sorted(good.collect(), key=lambda r: r.event_id)
-    assert [r.event_id for r in rows] == ["e1", "e2"]
-    assert rows[0].payload == '{"id": "A", "price": 1}'  # the stored text, unchanged
-    assert (rows[0].dt, rows[0].hour) == ("2024-01-01", "07")
-    assert bad.count() == 1
+    (folder / "events.jsonl").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    rows = parse_event_lines(read_event_lines(spark, str(tmp_path))).collect()
+    good = {r.event_id: r.payload for r in rows if r.reason is None}
+    assert good == {"e1": '{"id": "A", "price": 1.50}', "e2": '{"x": {"payload": {"a": NaN}}}', "e3": '{"id":"B"}'}
+    assert [r.line for r in rows if r.reason == "corrupt"] == lines[4:]
+    assert {(r.dt, r.hour, r.file.rsplit("/", 1)[1]) for r in rows} == {("2024-01-01", "07", "events.jsonl")}
