@@ -4,6 +4,8 @@ Every language has a probability for each piece of a fixed public vocabulary.
 A word's probability in a language is the sum over all ways to cut it into
 pieces, computed by the forward algorithm; a text's is the product over its
 words. Words repeat, so each worker remembers the scores of those it has seen.
+Long runs of letters, as in scripts written without spaces, are scored whole,
+one letter at a time.
 """
 
 from __future__ import annotations
@@ -24,12 +26,12 @@ UNDETERMINED = "und"
 #: Labelled documents per language that the piece probabilities are learned from.
 SAMPLE_PER_LANGUAGE = 300
 REMEMBERED_WORDS = 1_000_000
-#: Letters scored at once; longer runs of letters are cut.
-MAX_LETTERS = 24
+#: Words of up to so many letters are scored together and remembered; longer ones are scored alone.
+SHORT_WORD = 24
 
 PREDICTION_TYPE = "struct<lang: string, score: double>"
 
-_WORD = re.compile(rf"[^\W\d_]{{1,{MAX_LETTERS}}}")
+_WORD = re.compile(r"[^\W\d_]+")
 _WORD_START = "▁"
 #: Added to every piece count, and the probability of a character outside the vocabulary.
 _SMOOTHING, _UNKNOWN = 0.1, 1e-8
@@ -50,6 +52,7 @@ class LanguageModel:
         self.probability = np.vstack([counts / counts.sum(axis=0), np.full(len(languages), _UNKNOWN)])
         #: Piece numbers, and -1 for beginnings of pieces that are none themselves.
         self.beginnings = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))} | pieces
+        self.longest = max(map(len, pieces), default=1)
 
     @classmethod
     def fit(cls, texts: Iterable[tuple[str, str]], vocabulary: str) -> LanguageModel:
@@ -73,25 +76,52 @@ class LanguageModel:
                         counts[pieces[piece], column] += seen[language][word]
         return cls(pieces, languages, counts)
 
+    def _pieces_from(self, marked: str, begin: int) -> tuple[list[int], list[int]]:
+        """Ends and numbers of the pieces that start at `begin`; one character always counts as a piece."""
+        ends, pieces = [], []
+        for end in range(begin + 1, len(marked) + 1):
+            piece = self.beginnings.get(marked[begin:end])
+            if piece is not None and piece >= 0:
+                ends.append(end)
+                pieces.append(piece)
+            elif end == begin + 1:
+                ends.append(end)
+                pieces.append(len(self.pieces))
+            if piece is None:
+                break
+        return ends, pieces
+
+    def score_long(self, word: str) -> np.ndarray:
+        """Log-probability of a word of any length in each language.
+
+        Holds as many positions as the longest piece has, and rescales them
+        before they become too small for a double.
+        """
+        marked, held = _WORD_START + word, self.longest + 1
+        forward, scale = np.zeros((held, len(self.languages))), np.zeros(len(self.languages))
+        forward[0] = 1
+        for begin in range(len(marked)):
+            ways = forward[begin % held].copy()
+            forward[begin % held] = 0
+            ends, pieces = self._pieces_from(marked, begin)
+            forward[[end % held for end in ends]] += ways * self.probability[pieces]
+            if begin % 16 == 15:
+                largest = forward.max(axis=0)
+                forward /= largest
+                scale += np.log(largest)
+        return scale + np.log(forward[len(marked) % held])
+
     def score(self, words: list[str]) -> np.ndarray:
-        """Log-probability of each word in each language, all words advancing together."""
-        unknown, beginnings = len(self.pieces), self.beginnings
+        """Log-probability of each short word in each language, all words advancing together."""
         ends, rows, begins, pieces = [], [], [], []
         for row, word in enumerate(words):
             marked = _WORD_START + word
             for begin in range(len(marked)):
-                for end in range(begin + 1, len(marked) + 1):
-                    piece = beginnings.get(marked[begin:end])
-                    if end == begin + 1 and (piece is None or piece < 0):
-                        pieces.append(unknown)
-                    elif piece is not None and piece >= 0:
-                        pieces.append(piece)
-                    if len(pieces) > len(ends):
-                        ends.append(end)
-                        rows.append(row)
-                        begins.append(begin)
-                    if piece is None:
-                        break
+                to, numbers = self._pieces_from(marked, begin)
+                ends += to
+                pieces += numbers
+                rows += [row] * len(to)
+                begins += [begin] * len(to)
         sizes = np.array([len(word) + 1 for word in words])
         forward = np.zeros((len(words), int(sizes.max()) + 1, len(self.languages)))
         forward[:, 0] = 1
@@ -121,16 +151,22 @@ class Identifier:
         self.scores = np.concatenate([self.scores, *parts])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        split = [words_of(text or "") for text in texts]
+        split, long = [], []
+        for text in texts:
+            words = words_of(text or "")
+            split.append([word for word in words if len(word) <= SHORT_WORD])
+            long.append([word for word in words if len(word) > SHORT_WORD])
         missing = set().union(*split) - self.rows.keys()
         if missing:
             self._remember(set().union(*split) if len(self.rows) + len(missing) > REMEMBERED_WORDS else missing)
         found = []
-        for words in split:
-            if not words or not self.model.languages:
+        for words, long_words in zip(split, long):
+            if not (words or long_words) or not self.model.languages:
                 found.append((UNDETERMINED, 0.0))
                 continue
             total = self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            for word in long_words:
+                total = total + self.model.score_long(word)
             best = int(np.argmax(total))
             found.append((self.model.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return found
