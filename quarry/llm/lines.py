@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import bound_batches
+from quarry.operators.joins import join_groups
 
 MIN_LINE_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -68,9 +69,10 @@ def dedup_lines(
         found.groupBy("line")
         .agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
         .where(F.col("n") >= min_documents)
+        .checkpoint()
     )
     dropped = (
-        found.join(common, "line")
+        join_groups(found, common, "line")
         .where(F.col("id") != F.col("keeper"))
         .groupBy("id")
         .agg(F.collect_list("line").alias("lines"))
