@@ -32,6 +32,14 @@ RAW_TRIP_COLUMNS = [
     "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
 ]
 
+# Columns that a monthly file may lack; the load does not use their values.
+OPTIONAL_TRIP_COLUMNS = {
+    "RatecodeID", "store_and_fwd_flag", "extra", "mta_tax", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "airport_fee",
+}
+TRIP_ID_COLUMNS = ["VendorID", "PULocationID", "DOLocationID", "payment_type"]
+TRIP_TIME_COLUMNS = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
+
 SILVER_TRIP_COLUMNS = [
     "period", "trip_key", "vendor_id", "pickup_datetime", "dropoff_datetime",
     "passenger_count", "trip_distance", "pu_location_id", "do_location_id", "payment_type",
@@ -71,6 +79,40 @@ def period_of_file(src_file: Column | str = "src_file") -> Column:
     return F.when(p != "", p)
 
 
+def standard_trip_columns(raw: DataFrame) -> DataFrame:
+    """A monthly file's columns by their standard names, in standard order and types.
+
+    Files differ from month to month: names may come in another letter case
+    or order, ids as floating-point numbers, and further columns are left out.
+    An id that is no whole number reads null. A missing optional column reads
+    null; a missing column that the load needs raises ValueError naming it.
+    """
+    given = {f.name.lower(): f for f in raw.schema.fields}
+    wanted = [*RAW_TRIP_COLUMNS, "src_file", "src_row"]
+    missing = [c for c in wanted if c.lower() not in given and c not in OPTIONAL_TRIP_COLUMNS]
+    if missing:
+        raise ValueError(f"the trip file lacks {', '.join(missing)}")
+
+    def standard(name: str) -> Column:
+        if name in (*TRIP_ID_COLUMNS, "src_row"):
+            kind = "bigint"
+        elif name in TRIP_TIME_COLUMNS:
+            kind = "timestamp_ntz"
+        else:
+            kind = "string" if name in ("store_and_fwd_flag", "src_file") else "double"
+        field = given.get(name.lower())
+        if field is None:
+            return F.lit(None).cast(kind).alias(name)
+        value, found = raw[field.name], field.dataType.simpleString()
+        if found == kind:
+            return value.alias(name)
+        if kind == "bigint" and found in ("double", "float"):
+            return F.when(value == F.floor(value), value.try_cast(kind)).alias(name)
+        return value.try_cast(kind).alias(name)
+
+    return raw.select(*map(standard, wanted))
+
+
 def _no_nan(name: str) -> Column:
     """The column with NaN read as missing."""
     return F.nanvl(F.col(name), F.lit(None).cast("double"))

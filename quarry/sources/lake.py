@@ -74,8 +74,13 @@ class Lake:
         return "/".join([self.root, *parts])
 
     # trips
-    def bronze_trip_file(self, file_name: str) -> str:
-        return self.path("bronze", "trips", file_name)
+    @property
+    def bronze_trips(self) -> str:
+        return self.path("bronze", "trips")
+
+    def bronze_trip_file(self, file_name: str, edition: int = 1) -> str:
+        """A monthly file as first published, or a later edition beside it."""
+        return self.path("bronze", "trips", file_name if edition == 1 else f"{file_name}.{edition}")
 
     @property
     def trip_quarantine(self) -> str:
