@@ -135,6 +135,10 @@ class Lake:
     def label_prices(self) -> str:
         return self.path("gold", "label_prices")
 
+    @property
+    def dashboard(self) -> str:
+        return self.path("gold", "dashboard")
+
     # runs
     @property
     def ledger(self) -> str:
