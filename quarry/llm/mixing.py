@@ -100,7 +100,9 @@ def _slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
     ).where("taken > 0")
     runs = counted.withColumn("run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("taken") - 1, F.lit(RUN_SLOTS).cast("bigint"))))
     last = F.least(F.col("run") + RUN_SLOTS, "taken") - 1
-    slots = runs.repartition("number", "run").withColumn("slot", F.explode(F.sequence("run", last)))
+    # a fixed number of tasks: the runs are few bytes before they are unrolled, and Spark would join them all in one
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "number", "run").withColumn("slot", F.explode(F.sequence("run", last)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     place = permuted(F.col("first") + F.col("slot"), F.col("all"), F.lit(seed))
     return slots.select(
