@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from quarry.functions.text import utc_date_text, utc_hour_text
 from quarry.operators import requests as rq
 from quarry.schemas import BRONZE_LANDED, REQUEST_QUARANTINE
-from quarry.sources.lake import Lake, materialize, only_partitions_of, path_exists
+from quarry.sources.lake import Lake, append_to_partitions, materialize, only_partitions_of, path_exists
 
 REQUEST_SCHEMA = StructType(
     [
@@ -32,7 +32,6 @@ REQUEST_SCHEMA = StructType(
 
 def _not_landed_yet(spark: SparkSession, requests: DataFrame, lake: Lake) -> DataFrame:
     keyed = requests.withColumn("dt", utc_date_text("received_at")).withColumn("hour", utc_hour_text("received_at"))
-    keyed = materialize(keyed)
     seen = []
     if path_exists(spark, lake.bronze_events):
         bronze = spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events)
@@ -46,15 +45,14 @@ def _not_landed_yet(spark: SparkSession, requests: DataFrame, lake: Lake) -> Dat
 
 
 def land_requests(batch: DataFrame, lake: Lake) -> DataFrame:
-    """Land one batch of raw requests; returns the events it landed (read back from Bronze)."""
+    """Land one batch of raw requests; returns the events of all of them, also of those landed before."""
     spark = batch.sparkSession
     rq.allow_repeated_keys(spark)
-    fresh = _not_landed_yet(spark, rq.distinct_requests(batch), lake)
-    parsed = materialize(rq.with_parsed_body(fresh))
-    events = rq.landed_events(parsed)
-    events.write.mode("append").partitionBy("dt", "hour").parquet(lake.bronze_events)
-    rq.request_rejects(parsed).write.mode("append").partitionBy("dt", "hour").parquet(lake.request_quarantine)
-    return events
+    parsed = materialize(rq.with_parsed_body(rq.distinct_requests(batch)))
+    fresh = materialize(_not_landed_yet(spark, parsed, lake))
+    append_to_partitions(rq.landed_events(fresh), lake.bronze_events, ["dt", "hour"])
+    append_to_partitions(rq.request_rejects(fresh), lake.request_quarantine, ["dt", "hour"])
+    return rq.landed_events(parsed)
 
 
 def start_request_landing(
