@@ -23,32 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.text import utc_date_text, utc_hour_text, utc_iso_text
-from quarry.operators import requests as rq
+from quarry.functions.text import utc_iso_text
 from quarry.operators.events import landed_from_bronze
 from quarry.operators.ranking import numbered
 from quarry.plans.event_jobs import BRONZE_EVENT_SCHEMA, BatchLoad
 from quarry.plans.price_reports import label
-from quarry.schemas import BRONZE_LANDED
-from quarry.sources.lake import Lake, delete_folder, folder_names, materialize, only_partitions_of, path_exists
+from quarry.sources.lake import Lake, delete_folder, folder_names, materialize, path_exists
 from quarry.sources.price_facts import read_price_facts
 from quarry.streaming.requests import REQUEST_SCHEMA, land_requests
 
 STREAM_ORDER = ("received_at", "request_id", "pos")
 
 
-def events_of_requests(spark: SparkSession, batch: DataFrame, lake: Lake) -> DataFrame:
-    """The Bronze events of a batch's requests, whether landed now or before a restart."""
-    keys = (
-        rq.distinct_requests(batch)
-        .select("request_id", utc_date_text("received_at").alias("dt"), utc_hour_text("received_at").alias("hour"))
-        .distinct()
-    )
-    if not path_exists(spark, lake.bronze_events):
-        return None
-    bronze = only_partitions_of(spark.read.schema(BRONZE_LANDED).parquet(lake.bronze_events), keys, ["dt", "hour"])
-    events = bronze.join(keys, ["dt", "hour", "request_id"], "left_semi")
-    return events.select(
+def events_to_load(landed: DataFrame) -> DataFrame:
+    """The events of a batch's requests as the load takes them."""
+    return landed.select(
         "event_id",
         "request_id",
         "pos",
@@ -70,12 +59,7 @@ def start_price_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        land_requests(batch, lake)
-        events = events_of_requests(spark, batch, lake)
-        if events is None:
-            events = spark.createDataFrame([], "event_id string, request_id bigint, pos int, received_at timestamp, "
-                                                "received_text string, payload string, dt string, hour string, copies bigint")
-        load(events, batch_id)
+        load(events_to_load(land_requests(batch, lake)), batch_id)
 
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_batch:
