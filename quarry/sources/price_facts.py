@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.text import utc_date_text
 from quarry.schemas import PRICE_FACT
-from quarry.sources.lake import Lake, materialize, only_partitions_of, path_exists
+from quarry.sources.lake import Lake, append_to_partitions, materialize, only_partitions_of, path_exists
 
 # Which run added a row and the event it came from; null in rows that were there before this loader.
 ORIGIN = (
@@ -87,7 +87,7 @@ def append_new_prices(
     if replace_later:
         wanted |= F.col("_held.run_id").isNotNull() & (arrival < F.col("_held.arrival"))
     new = fresh.join(known, KEYS, "left").where(wanted).withColumn("revision", F.coalesce(F.col("_held.revision") + 1, F.lit(0)))
-    new.select(*GOLD_PRICE_SCHEMA.names).write.mode("append").partitionBy("event_date").parquet(lake.gold_prices)
+    append_to_partitions(materialize(new.select(*GOLD_PRICE_SCHEMA.names)), lake.gold_prices, ["event_date"])
 
     stored = only_partitions_of(stored_rows(spark, lake), fresh, KEYS)
     added = stored.where(F.col("run_id") == run_id)
