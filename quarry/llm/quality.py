@@ -10,7 +10,7 @@ corpus, so the bands are best learned from texts known to be good.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.samples import sample_rows
 from quarry.llm.words import (
     NOT_SPACE, Texts, find_words, hash_windows, hash_words, text_slices, windows_within,
 )
+from quarry.operators.joins import sent_if_few
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -35,7 +35,6 @@ Band = tuple[int, float, float]
 BANDS: list[Band] = [(128, 0.35, 1.0), (512, 0.30, 0.90), (1024, 0.28, 0.80), (4096, 0.22, 0.72), (16384, 0.15, 0.70)]
 #: Lengths at which learned bands begin, four to each doubling.
 STEPS = [round(128 * 2 ** (n / 4)) for n in range(33)]
-SAMPLE_TEXTS = 2000
 #: A learned band needs so many good texts of its length. It leaves out the share TAIL of them at either
 #: end, and is then widened by the share SLACK of its limits, as other good texts differ a little.
 LEAST_TEXTS = 50
@@ -86,37 +85,43 @@ def _outside(raw: int, packed: int, bands: list[Band]) -> bool:
     return not low <= packed / raw <= high
 
 
-def learn_bands(texts: Iterable[bytes]) -> list[Band]:
-    """Bands that good texts keep to, from their beginnings of each length in STEPS.
+def _packed_beginnings(text: Column) -> Column:
+    """Compressed sizes of each text's beginnings of the lengths in STEPS."""
+
+    @F.arrow_udf("array<int>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for column in batches:
+            texts = (memoryview(text.as_buffer()) for text in column)
+            sizes = [[len(packer.compress(t[:n])) for n in STEPS[:bisect_right(STEPS, len(t))]] for t in texts]
+            yield pa.array(sizes, pa.list_(pa.int32()))
+
+    return measure(text)
+
+
+def fit_bands(documents: DataFrame, good: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[Band]:
+    """Bands that all the documents keep to whose ids are in `good`, from their beginnings of each length in STEPS.
 
     Ratios fall with length, so a band reaches from the low ratios at its end
     to the high ones at its start. Lengths with fewer than LEAST_TEXTS texts
-    keep the limits of BANDS.
+    keep the limits of BANDS. Compressed sizes are counted before they are
+    ranked, so a length has no more of them than bytes.
     """
-    packer = zstandard.ZstdCompressor(level=1)
-    ratios: list[list[float]] = [[] for _ in STEPS]
-    for text in texts:
-        for n in range(bisect_right(STEPS, len(text))):
-            ratios[n].append(len(packer.compress(text[:STEPS[n]])) / STEPS[n])
+    texts = documents.join(sent_if_few(good.select(id_column).distinct()), id_column, "left_semi").where(F.col(text_column).isNotNull())
+    start = F.substring(text_column, 1, STEPS[-1]).cast("binary")
+    sizes = texts.select(F.posexplode(_packed_beginnings(start)).alias("step", "size"))
+    counted = sizes.groupBy("step", "size").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counted.groupBy("step").agg(F.sum("n").alias("n"), F.percentile("size", [TAIL, 1 - TAIL], F.col("n")).alias("ends"))
+    found = {row["step"]: row for row in ranked.collect()}
     learned = []
-    for step, here, longer in zip(STEPS, ratios, [*ratios[1:], []]):
-        limits = _band(step, BANDS)[1:]
-        if len(longer) >= LEAST_TEXTS:
-            limits = float(np.quantile(longer, TAIL)) * (1 - SLACK), float(np.quantile(here, 1 - TAIL)) * (1 + SLACK)
+    for n, step in enumerate(STEPS):
+        limits, longer = _band(step, BANDS)[1:], found.get(n + 1)
+        if longer and longer["n"] >= LEAST_TEXTS:
+            limits = longer["ends"][0] / STEPS[n + 1] * (1 - SLACK), found[n]["ends"][1] / step * (1 + SLACK)
         learned.append((step, *limits))
     return learned
 
 
-def fit_bands(
-    documents: DataFrame, good: DataFrame, bound: int = SAMPLE_TEXTS, id_column: str = "doc_id", text_column: str = "text",
-) -> list[Band]:
-    """Learns bands from up to `bound` of the documents whose ids are in `good`."""
-    ids = [row[0] for row in sample_rows(good.select(id_column), id_column, bound).distinct().collect()]
-    start = F.substring(text_column, 1, STEPS[-1]).cast("binary")
-    texts = documents.where(F.col(id_column).isin(ids) & F.col(text_column).isNotNull()).select(start)
-    return learn_bands(bytes(row[0]) for row in texts.toLocalIterator())
-
-
 def _compression(data: memoryview, packer: zstandard.ZstdCompressor, bands: list[Band]) -> tuple[float, float, bool]:
     """Ratio of a whole text, share of its chunks outside their band, and whether both pass."""
     if not len(data):

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +21,7 @@ from quarry.llm.lines import dedup_lines
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import OpenSequences, pack_documents
 from quarry.llm.personal_data import SpanField, examples_of, find_spans, fit_spans, mask, personal_data
-from quarry.llm.quality import fit_bands, quality
+from quarry.llm.quality import SLACK, STEPS, TAIL, fit_bands, quality
 from quarry.llm.shared_files import passing_folder
 from quarry.llm.token_files import pack_ids, read_token_files, unpack_ids, write_token_files
 from quarry.llm.tokens import TextEncoder, tokenizer_file
@@ -100,6 +101,18 @@ def test_learned_bands_reject_random_letters_and_keep_other_good_texts(spark):
     assert [i for i in got if not got[i]] == [160, 161, 162]
 
 
+def test_bands_are_learned_from_all_good_texts(spark):
+    texts = [prose(seed, 30) for seed in range(2400)]
+    bands = fit_bands(*[spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")] * 2)
+    packer = zstandard.ZstdCompressor(level=1)
+
+    def ratios(n):
+        return [len(packer.compress(text[:n].encode())) / n for text in texts if len(text) >= n]
+
+    low, high = np.quantile(ratios(STEPS[1]), TAIL) * (1 - SLACK), np.quantile(ratios(STEPS[0]), 1 - TAIL) * (1 + SLACK)
+    assert bands[0] == pytest.approx((STEPS[0], low, high))
+
+
 def test_shared_lines_stay_in_one_document(documents, texts, nothing):
     got = {r.doc_id: r.lines for r in dedup_lines(documents).collect()}
     key = lambda line: lower(line.strip(" \t\n\v\f\r"))
