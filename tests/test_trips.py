@@ -123,3 +123,10 @@ def test_availability_counts_each_trip_at_both_ends(spark):
         "AS t(pu_location_id, do_location_id, pickup_datetime, dropoff_datetime)"
     )
     assert {tuple(r) for r in zone_hour_availability(trips).collect()} == {(1, 23, 2, 1, -1), (2, 0, 0, 1, 1)}
+
+
+def test_rows_of_unrepeated_trips_are_not_shuffled(spark):
+    out = trip_outcomes(frame(spark, {}, {"tip_amount": 9.0}, {"fare_amount": 3.0}))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.outcome for r in out.orderBy("src_row").collect()] == ["kept", "duplicate", "kept"]
