@@ -1,6 +1,7 @@
 """Price event cleaning: field rules on hand-made payloads and a brute-force check on the tables."""
 
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def resolve(spark, *payloads):
     return with_event_fields(df).orderBy("event_id").collect()
 
 
+def test_a_further_batch_builds_no_field_rules(spark):
+    payload = '{"id": "A", "price": 2}'
+    first = resolve(spark, payload)
+    with patch("quarry.operators.events.kind", side_effect=AssertionError("built again")):
+        assert resolve(spark, payload) == first
+
+
 def test_documented_payload(spark):
     r = resolve(spark, '{"component_id":"CPU-1","component_name":"CPU","price":350.5,"timestamp":"2026-07-11T10:00:00Z"}')[0]
     assert (r.currency, r.event_key, r.reason) == ("CLP", "122c63b94916dda310f0622107ed977f", None)
