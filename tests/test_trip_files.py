@@ -36,6 +36,17 @@ def facts(spark, lake):
     )
 
 
+def test_trip_tables_store_keys_in_less_than_their_text(spark):
+    source = spark.createDataFrame([trip(0, 1)], SCHEMA).drop("src_row", "fare_amount").crossJoin(
+        spark.range(20_000).select(F.col("id").alias("src_row"), (F.col("id") + 1.0).alias("fare_amount"))
+    )
+    lake = Lake(new_work_dir(spark, "test-trip-size"))
+    assert batch_jobs.load_trip_month(spark, source, "2024-02", lake).counters.rows_loaded == 20_000
+    for table in (lake.silver_trips, lake.gold_trips):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(table)
+        assert files.agg(F.sum("length")).first()[0] < 20_000 * 32
+
+
 def test_names_order_types_and_unused_columns_change_nothing(spark):
     plain = spark.createDataFrame([trip(0, 1), trip(1, 2), trip(2, 2, tip=5.0), trip(3, 3, fare=-1.0)], SCHEMA)
     odd = plain.select(*(
