@@ -4,6 +4,7 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.ledger import read_ledger
@@ -47,6 +48,17 @@ def test_trip_tables_store_keys_in_less_than_their_text(spark):
         assert files.agg(F.sum("length")).first()[0] < 20_000 * 32
 
 
+def test_trips_are_appended_without_being_sorted(spark):
+    lake = Lake(new_work_dir(spark, "test-append"))
+    # to partition a written table, Spark sorts its rows
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("the month is known")):
+        for minutes in ((1, 2), (2, 3)):
+            source = spark.createDataFrame([trip(m, m) for m in minutes], SCHEMA)
+            batch_jobs.load_trip_month(spark, source, "2024-02", lake, file_name=f"{minutes[0]}.parquet", force=True)
+    assert [f[:2] for f in facts(spark, lake)] == [(2, 1), (2, 2), (2, 3)]
+    assert batch_jobs.read_trip_facts(spark, lake).where("period = '2024-02'").count() == 3
+
+
 def test_names_order_types_and_unused_columns_change_nothing(spark):
     plain = spark.createDataFrame([trip(0, 1), trip(1, 2), trip(2, 2, tip=5.0), trip(3, 3, fare=-1.0)], SCHEMA)
     odd = plain.select(*(
