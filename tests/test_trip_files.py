@@ -3,6 +3,7 @@
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def test_trips_are_appended_without_being_sorted(spark):
     assert batch_jobs.read_trip_facts(spark, lake).where("period = '2024-02'").count() == 3
 
 
+def test_a_month_in_one_file_is_read_by_several_tasks(spark, tmp_path):
+    values = {"fare_amount": 1.0, "tip_amount": 0.7, "total_amount": 1.7, "trip_distance": 0.3}
+    one = spark.createDataFrame([trip(0, 1)], SCHEMA).drop("src_row", *values)
+    numbers = spark.range(0, 700_000, 1, 1).select(F.col("id").alias("src_row"), *((F.sqrt("id") * x).alias(c) for c, x in values.items()))
+    lake = Lake(str(tmp_path))
+    batch_jobs.load_trip_month(spark, numbers.crossJoin(F.broadcast(one)), "2024-02", lake)
+    # tasks share a file by its row groups
+    assert sum(pq.ParquetFile(f).num_row_groups for f in (tmp_path / "silver").rglob("*.parquet")) > 1
+
+
 def test_names_order_types_and_unused_columns_change_nothing(spark):
     plain = spark.createDataFrame([trip(0, 1), trip(1, 2), trip(2, 2, tip=5.0), trip(3, 3, fare=-1.0)], SCHEMA)
     odd = plain.select(*(
