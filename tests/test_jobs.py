@@ -91,6 +91,15 @@ def test_streamed_zone_hour_counts_equal_batch(spark, tables_small):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
 
 
+def test_counted_trips_are_remembered_on_disk(spark, tables_small, tmp_path):
+    raw = tables.trip_records(spark, tables_small).filter(F.col("src_file") == "trips_2024-01.parquet")
+    raw.write.parquet(f"{tmp_path}/inbox/delivery")
+    settings = {name: spark.conf.get(name, None) for name in trip_streams.STATE_SETTINGS}
+    trip_streams.start_zone_hour_counts(spark, f"{tmp_path}/inbox", raw.schema, f"{tmp_path}/counts", f"{tmp_path}/checkpoint").awaitTermination()
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.zip"))  # as RocksDB saves it
+    assert {name: spark.conf.get(name, None) for name in settings} == settings
+
+
 def test_failed_load_records_error_and_stays_retryable(spark, tables_small):
     lake = Lake(new_work_dir(spark, "test-failed-load"))
     broken = tables.trip_records(spark, tables_small).drop("fare_amount")  # a file missing a required column
