@@ -28,6 +28,20 @@ def test_a_further_batch_builds_no_field_rules(spark):
         assert resolve(spark, payload) == first
 
 
+def test_winning_fields_are_found_by_compiled_rules(spark):
+    """No function over an array of values, which Spark interprets for each value."""
+    landed = spark.createDataFrame([(ARRIVAL, "{}")], "received_text string, payload string").withColumn("received_at", F.to_timestamp("received_text"))
+    plan = with_event_fields(landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" not in plan
+    rows = resolve(
+        spark,
+        '{"id_producto": "", "component_id": null, "id": 0, "sku": "B", "precio": "", "price": false, "fecreg": 0, "fecha": "2024-01-02"}',
+        '{"id_producto": [], "sku": "B", "price": 2, "producto": {}, "nombre": [], "name": [0], "forma_pago": 0, "payment_method": ""}',
+    )
+    assert [(r.component_id, r.price, r.time_text) for r in rows] == [("0", 0.0, "2024-01-02"), ("[]", 2.0, ARRIVAL)]
+    assert (rows[1].component_name, rows[1].payment_method) == ("[0]", "")
+
+
 def test_documented_payload(spark):
     r = resolve(spark, '{"component_id":"CPU-1","component_name":"CPU","price":350.5,"timestamp":"2026-07-11T10:00:00Z"}')[0]
     assert (r.currency, r.event_key, r.reason) == ("CLP", "122c63b94916dda310f0622107ed977f", None)
